@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.jobs import telemetry
+from shopfloor.jobs import telemetry, timeclock
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -33,4 +33,15 @@ REPORTS: dict[str, Job] = {
     "state_durations_daily": telemetry.state_durations_daily,
     "active_machines_per_bucket": telemetry.active_machines_per_bucket,
     "merged_state_runs": telemetry.merged_state_runs,
+    "number_shifts": timeclock.number_shifts,
+    "punch_ticks": timeclock.punch_ticks,
+    "shift_occupancy": timeclock.shift_occupancy,
+    "shift_occupancy_counts": timeclock.shift_occupancy_counts,
+    "bucket_overlap_counts": timeclock.bucket_overlap_counts,
+    "shift_segments": timeclock.shift_segments,
+    "shift_summary": timeclock.shift_summary,
+    "open_punches": timeclock.open_punches,
+    "invalid_punches": timeclock.invalid_punches,
+    "overlapping_punches": timeclock.overlapping_punches,
+    "employee_daily_hours": timeclock.employee_daily_hours,
 }
