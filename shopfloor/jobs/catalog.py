@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.jobs import telemetry, timeclock
+from shopfloor.jobs import accounts, telemetry, timeclock
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -44,4 +44,13 @@ REPORTS: dict[str, Job] = {
     "invalid_punches": timeclock.invalid_punches,
     "overlapping_punches": timeclock.overlapping_punches,
     "employee_daily_hours": timeclock.employee_daily_hours,
+    "check_keys": accounts.check_keys,
+    "key_check_outcomes_daily": accounts.key_check_outcomes_daily,
+    "resolve_users": accounts.resolve_users,
+    "login_outcomes_daily": accounts.login_outcomes_daily,
+    "register_users": accounts.register_users,
+    "signup_outcomes_daily": accounts.signup_outcomes_daily,
+    "unreachable_emails": accounts.unreachable_emails,
+    "users_key_conflicts": accounts.users_key_conflicts,
+    "user_identity_clusters": accounts.user_identity_clusters,
 }
