@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.jobs import accounts, telemetry, timeclock
+from shopfloor.jobs import accounts, estimates, telemetry, timeclock
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -53,4 +53,10 @@ REPORTS: dict[str, Job] = {
     "unreachable_emails": accounts.unreachable_emails,
     "users_key_conflicts": accounts.users_key_conflicts,
     "user_identity_clusters": accounts.user_identity_clusters,
+    "approx_cycle_time_quantiles": estimates.approx_cycle_time_quantiles,
+    "approx_reading_quantiles": estimates.approx_reading_quantiles,
+    "approx_heavy_machines": estimates.approx_heavy_machines,
+    "approx_distinct_employees_daily": estimates.approx_distinct_employees_daily,
+    "cycle_time_anomalies": estimates.cycle_time_anomalies,
+    "occupancy_forecast": estimates.occupancy_forecast,
 }
