@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.jobs import accounts, estimates, telemetry, timeclock
+from shopfloor.jobs import accounts, estimates, ingest, telemetry, timeclock
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -59,4 +59,7 @@ REPORTS: dict[str, Job] = {
     "approx_distinct_employees_daily": estimates.approx_distinct_employees_daily,
     "cycle_time_anomalies": estimates.cycle_time_anomalies,
     "occupancy_forecast": estimates.occupancy_forecast,
+    "ingest_machine_state": ingest.ingest_machine_state,
+    "ingest_machine_values": ingest.ingest_machine_values,
+    "ingest_timeclock_shifts": ingest.ingest_timeclock_shifts,
 }
