@@ -125,41 +125,57 @@ def login_outcomes_daily(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def judge_signups(requests: DataFrame, users: DataFrame,
-                  scan_width: int = REQUEST_SCAN_WIDTH) -> DataFrame:
-    """:func:`register_users` plus the request time."""
+                  scan_width: int = REQUEST_SCAN_WIDTH,
+                  earlier_open_usernames: DataFrame | None = None,
+                  earlier_survivor_emails: DataFrame | None = None,
+                  issued_ids: DataFrame | None = None) -> DataFrame:
+    """:func:`register_users` plus the request time.
+
+    For a batch that continues earlier batches (in request order), pass the
+    usernames of earlier open requests, the emails of earlier requests that
+    survived the username check, and the ids already issued; the answer is then
+    the one the whole sequence would get as a single batch.
+    """
     req = (requests.select("request_id", "username", "email", "password", "name",
                            "requested_at").distinct())
     missing = ~(is_present("username") & is_present("email") & is_present("password"))
     flagged = _flag_taken(_flag_taken(req, users, "username", "_u_hit"), users, "email", "_e_hit")
     flagged = flagged.withColumn("_missing", missing).withColumn(
         "_exists", ~F.col("_missing") & (F.col("_u_hit").isNotNull() | F.col("_e_hit").isNotNull()))
-    open_rows = flagged.filter(~F.col("_missing") & ~F.col("_exists"))
+    is_open = ~F.col("_missing") & ~F.col("_exists")
     # Lowest request per username among open requests, then per email among the survivors.
-    first_u = open_rows.groupBy("username").agg(F.min("request_id").alias("_first_u"))
+    first_u = flagged.filter(is_open).groupBy("username").agg(F.min("request_id").alias("_first_u"))
     by_name = flagged.join(first_u, "username", "left")
     dup_u = F.col("_first_u").isNotNull() & (F.col("request_id") > F.col("_first_u"))
-    by_name = by_name.withColumn("_dup_u", ~F.col("_missing") & ~F.col("_exists") & dup_u)
-    survivors = by_name.filter(~F.col("_missing") & ~F.col("_exists") & ~F.col("_dup_u"))
-    first_e = survivors.groupBy("email").agg(F.min("request_id").alias("_first_e"))
+    if earlier_open_usernames is not None:
+        by_name = _flag_taken(by_name, earlier_open_usernames, "username", "_u_before")
+        dup_u = dup_u | F.col("_u_before").isNotNull()
+    by_name = by_name.withColumn("_dup_u", is_open & dup_u)
+    survives = is_open & ~F.col("_dup_u")
+    first_e = by_name.filter(survives).groupBy("email").agg(F.min("request_id").alias("_first_e"))
     by_mail = by_name.join(first_e, "email", "left")
-    dup_e = (~F.col("_missing") & ~F.col("_exists") & ~F.col("_dup_u")
-             & F.col("_first_e").isNotNull() & (F.col("request_id") > F.col("_first_e")))
+    dup_e = F.col("_first_e").isNotNull() & (F.col("request_id") > F.col("_first_e"))
+    if earlier_survivor_emails is not None:
+        by_mail = _flag_taken(by_mail, earlier_survivor_emails, "email", "_e_before")
+        dup_e = dup_e | F.col("_e_before").isNotNull()
     status = (F.when(F.col("_missing"), F.lit("missing_required"))
               .when(F.col("_exists"), F.lit("exists"))
-              .when(F.col("_dup_u") | dup_e, F.lit("duplicate_in_batch"))
+              .when(F.col("_dup_u") | (survives & dup_e), F.lit("duplicate_in_batch"))
               .otherwise(F.lit("accepted")))
-    judged = by_mail.withColumn("status", status)
-    return _assign_ids(judged, users, scan_width)
+    judged = by_mail.withColumn("status", status).withColumn("_open", is_open).withColumn(
+        "_survivor", survives)
+    ids = users.select("id") if issued_ids is None else users.select("id").unionByName(issued_ids)
+    return _assign_ids(judged, ids, scan_width)
 
 
-def _assign_ids(judged: DataFrame, users: DataFrame, scan_width: int) -> DataFrame:
+def _assign_ids(judged: DataFrame, ids_taken: DataFrame, scan_width: int) -> DataFrame:
     """Give accepted requests ids after the largest stored id, in request order.
 
     One seed row carrying the stored maximum is put before every request and a
     running sum of ones over the accepted rows continues from it. The running sum
     is a bucketed scan, so the numbering never gathers the batch in one task.
     """
-    seed = users.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_add")).select(
+    seed = ids_taken.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_add")).select(
         F.lit(True).alias("_seed"), F.lit(None).cast("long").alias("request_id"),
         F.lit(-scan.LONG_MAX).cast("long").alias("_order"), "_add")
     accepted = judged.filter(F.col("status") == F.lit("accepted")).select(
@@ -172,7 +188,7 @@ def _assign_ids(judged: DataFrame, users: DataFrame, scan_width: int) -> DataFra
     return (judged.join(ids, "request_id", "left")
             .select("request_id", "status", "id", "username", "email", "password",
                     name["first"].alias("first_name"), name["middle"].alias("middle_name"),
-                    name["last"].alias("last_name"), "requested_at"))
+                    name["last"].alias("last_name"), "requested_at", "_open", "_survivor"))
 
 
 def register_users(requests: DataFrame, users: DataFrame,
@@ -184,12 +200,12 @@ def register_users(requests: DataFrame, users: DataFrame,
     ``duplicate_in_batch`` (a lower open request has the same username, or,
     among those left, the same email), else ``accepted`` with the next id.
     """
-    return judge_signups(requests, users, scan_width).drop("requested_at")
+    return judge_signups(requests, users, scan_width).drop("requested_at", "_open", "_survivor")
 
 
 def signup_outcomes_daily(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Daily counts of registration outcomes, the whole table judged as one batch."""
-    j = judge_signups(requests, users)
+    j = judge_signups(requests, users).drop("_open", "_survivor")
     return (j.groupBy(utc_date("requested_at").alias("day"), "status")
             .agg(F.count(F.lit(1)).alias("requests")))
 
