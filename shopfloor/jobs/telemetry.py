@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.plans import telemetry as plan
 from shopfloor.plans.period import PLANT_PERIOD, ReportPeriod
+from shopfloor.sources.sinks import stage_table
 from shopfloor.sources.tables import read_table
 
 
@@ -23,7 +24,9 @@ def _values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.execution_intervals(_state(spark, tables_dir))
+    """Execution intervals, written once as a staged table that later stages read."""
+    return stage_table(plan.execution_intervals(_state(spark, tables_dir)),
+                       "machine_execution_state")
 
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +34,7 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def execution_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _intervals(spark, tables_dir)
+    return plan.execution_intervals(_state(spark, tables_dir))
 
 
 def recent_activity(spark: SparkSession, tables_dir: str,
@@ -71,13 +74,11 @@ def part_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def part_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = _state(spark, tables_dir)
-    return plan.part_activity(state, plan.execution_intervals(state))
+    return plan.part_activity(_state(spark, tables_dir), _intervals(spark, tables_dir))
 
 
 def cycle_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = _state(spark, tables_dir)
-    return plan.cycle_activity_counts(state, plan.execution_intervals(state))
+    return plan.cycle_activity_counts(_state(spark, tables_dir), _intervals(spark, tables_dir))
 
 
 def parts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

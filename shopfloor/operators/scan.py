@@ -12,6 +12,10 @@ buckets instead:
 4. a join on ``(key, bucket)`` brings that carried state to the rows, and the two
    parts are combined.
 
+The rows are shuffled once, by ``(key, bucket)``. The summaries are minima,
+maxima or sums, computed from the same input with map-side partial aggregation,
+so only one small record per bucket and task moves for them.
+
 This is a two-level parallel prefix scan. Bucketing by the first order column
 keeps every bucket's rows contiguous in the key's order, so the combination is
 exact. ``width`` is the bucket size in units of that column; it bounds the rows
@@ -48,6 +52,25 @@ def _with_bucket(df: DataFrame, order: Sequence[str], width: int) -> DataFrame:
     return df.withColumn(_BUCKET, F.floor(F.col(order[0]) / F.lit(width)).cast("long"))
 
 
+def _prepare(df: DataFrame, keys: Sequence[str], order: Sequence[str], width: int,
+             drop_copies: bool) -> DataFrame:
+    """Add the bucket column; with ``drop_copies``, keep one of rows that are equal
+    on every order column.
+
+    Copies sort next to each other inside their (key, bucket) partition, so a
+    ``lag`` in the scan's own window finds them: no separate de-duplication
+    shuffle is needed, and the scan's window reuses the same partitioning.
+    """
+    b = _with_bucket(df, order, width)
+    if not drop_copies:
+        return b
+    spec = W.partitionBy(*keys, _BUCKET).orderBy(*order)
+    here = F.struct(*[F.col(o) for o in order])
+    return (b.withColumn("_scan_prev", F.lag(here, 1).over(spec))
+            .filter(F.col("_scan_prev").isNull() | (F.col("_scan_prev") != here))
+            .drop("_scan_prev"))
+
+
 def _record(order: Sequence[str], payload: Sequence[str]) -> Column:
     """A struct that compares in scan order: the order fields first, then the payload."""
     fields = [F.col(o).alias(f"_o{i}") for i, o in enumerate(order)]
@@ -62,11 +85,12 @@ def _finish(df: DataFrame, keys: Sequence[str], carry: DataFrame, combined: Colu
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 payload: Sequence[str], width: int, out: str = "_previous") -> DataFrame:
+                 payload: Sequence[str], width: int, out: str = "_previous",
+                 drop_copies: bool = False) -> DataFrame:
     """Add struct column ``out`` holding ``payload`` of the previous row of the same
     key in ``order`` (null for the first row), like ``lag(1)`` over the key."""
     rec = _record(order, payload)
-    b = _with_bucket(df, order, width)
+    b = _prepare(df, keys, order, width, drop_copies)
     local = b.withColumn(_LOCAL, F.lag(rec, 1).over(W.partitionBy(*keys, _BUCKET).orderBy(*order)))
     summary = b.groupBy(*keys, _BUCKET).agg(F.max(rec).alias(_SUMMARY))
     carry = summary.select(*keys, _BUCKET, F.lag(_SUMMARY, 1).over(
@@ -75,11 +99,12 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-             payload: Sequence[str], width: int, out: str = "_next") -> DataFrame:
+             payload: Sequence[str], width: int, out: str = "_next",
+             drop_copies: bool = False) -> DataFrame:
     """Add struct column ``out`` holding ``payload`` of the next row of the same key
     in ``order`` (null for the last row), like ``lead(1)`` over the key."""
     rec = _record(order, payload)
-    b = _with_bucket(df, order, width)
+    b = _prepare(df, keys, order, width, drop_copies)
     local = b.withColumn(_LOCAL, F.lead(rec, 1).over(W.partitionBy(*keys, _BUCKET).orderBy(*order)))
     summary = b.groupBy(*keys, _BUCKET).agg(F.min(rec).alias(_SUMMARY))
     carry = summary.select(*keys, _BUCKET, F.lead(_SUMMARY, 1).over(
@@ -88,14 +113,15 @@ def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def last_marker(df: DataFrame, keys: Sequence[str], order: Sequence[str], marker: str,
-                width: int, out: str = "_last_marker", inclusive: bool = True) -> DataFrame:
+                width: int, out: str = "_last_marker", inclusive: bool = True,
+                drop_copies: bool = False) -> DataFrame:
     """Add column ``out``: the latest non-null value of column ``marker`` among the
     rows of the same key at or before this row (strictly before if not
     ``inclusive``). This is the as-of lookup: put markers and probes in one frame,
     with probes sorting after markers at equal times."""
     rec = F.when(F.col(marker).isNotNull(), F.struct(
         *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col(marker).alias("m")))
-    b = _with_bucket(df, order, width)
+    b = _prepare(df, keys, order, width, drop_copies)
     frame = W.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(
         W.unboundedPreceding, 0 if inclusive else -1)
     local = b.withColumn(_LOCAL, F.max(rec).over(frame))
@@ -106,13 +132,14 @@ def last_marker(df: DataFrame, keys: Sequence[str], order: Sequence[str], marker
 
 
 def first_marker(df: DataFrame, keys: Sequence[str], order: Sequence[str], marker: str,
-                 width: int, out: str = "_first_marker", inclusive: bool = True) -> DataFrame:
+                 width: int, out: str = "_first_marker", inclusive: bool = True,
+                 drop_copies: bool = False) -> DataFrame:
     """Add column ``out``: the earliest non-null value of column ``marker`` among the
     rows of the same key at or after this row (strictly after if not
     ``inclusive``); the forward as-of lookup."""
     rec = F.when(F.col(marker).isNotNull(), F.struct(
         *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col(marker).alias("m")))
-    b = _with_bucket(df, order, width)
+    b = _prepare(df, keys, order, width, drop_copies)
     # A running frame over the reversed order; a frame ending at "unbounded
     # following" would be recomputed for every row.
     frame = W.partitionBy(*keys, _BUCKET).orderBy(*[F.desc(o) for o in order]).rowsBetween(
@@ -126,10 +153,11 @@ def first_marker(df: DataFrame, keys: Sequence[str], order: Sequence[str], marke
 
 
 def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                width: int, out: str = "_running_max", inclusive: bool = True) -> DataFrame:
+                width: int, out: str = "_running_max", inclusive: bool = True,
+                drop_copies: bool = False) -> DataFrame:
     """Add column ``out``: the maximum of ``value`` over the rows of the same key up
     to this row in ``order`` (excluding it if not ``inclusive``); nulls are skipped."""
-    b = _with_bucket(df, order, width)
+    b = _prepare(df, keys, order, width, drop_copies)
     frame = W.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(
         W.unboundedPreceding, 0 if inclusive else -1)
     local = b.withColumn(_LOCAL, F.max(value).over(frame))

@@ -73,18 +73,18 @@ def execution_intervals(state: DataFrame, property_name: str = EXECUTION,
     null for the last. Rows with a null timestamp keep null on both ends and are
     never another row's next. Repeated states are not merged.
     """
-    rows = one_per_offset(
-        state.filter(F.col("property") == F.lit(property_name))
-             .select("machine_id", "value", "timestamp", "offset"))
+    rows = (state.filter(F.col("property") == F.lit(property_name))
+                 .select("machine_id", "value", "timestamp", "offset"))
     timed = rows.filter(F.col("timestamp").isNotNull())
+    # Copies share (timestamp, offset), so the scan drops them where they sort together.
     nexted = scan.next_row(timed, ["machine_id"], ["timestamp", "offset"], ["timestamp"],
-                           scan_width_ms, out="_next")
+                           scan_width_ms, out="_next", drop_copies=True)
     with_next = nexted.select(
         "machine_id", "value",
         millis_to_instant("timestamp").alias("timestamp"),
         millis_to_instant(F.col("_next")["timestamp"]).alias("next_timestamp"),
         "offset")
-    untimed = rows.filter(F.col("timestamp").isNull()).select(
+    untimed = one_per_offset(rows.filter(F.col("timestamp").isNull())).select(
         "machine_id", "value",
         F.lit(None).cast("timestamp").alias("timestamp"),
         F.lit(None).cast("timestamp").alias("next_timestamp"),
@@ -114,9 +114,11 @@ def recent_activity(intervals: DataFrame, k: int = 9) -> DataFrame:
 
 
 def usable_readings(values: DataFrame) -> DataFrame:
-    """Readings that carry a value: not null and not exactly ``UNAVAILABLE``,
-    one per offset, with the reading time cut to the whole second (``_t_ms``)."""
-    return (one_per_offset(values.filter(is_usable_reading("value")))
+    """Readings that carry a value: not null and not exactly ``UNAVAILABLE``, with
+    the reading time cut to the whole second (``_t_ms``). Copies of a delivery
+    are still present; :func:`tag_readings` drops them during its scan."""
+    return (values.filter(is_usable_reading("value"))
+            .select("machine_id", "property", "value", "timestamp", "offset")
             .withColumn("_t_ms", truncated_second_millis("timestamp")))
 
 
@@ -152,19 +154,20 @@ def tag_readings(readings: DataFrame, intervals: DataFrame, as_of: dt.datetime |
     mark_rows = marks.select(
         "machine_id",
         F.col("_start_ms").alias("_ord_t"), F.lit(0).alias("_ord_kind"),
-        F.col("_end_ms").alias("_ord_tie"),
+        F.col("_end_ms").alias("_ord_tie"), F.col("interval_offset").alias("_ord_id"),
         marker.alias("_mark"),
         *[F.lit(None).cast(t).alias(c) for c, t in
           (("property", "string"), ("value", "string"), ("_t_ms", "long"), ("offset", "long"))])
     probe_rows = readings.filter(F.col("_t_ms").isNotNull()).select(
         "machine_id",
         F.col("_t_ms").alias("_ord_t"), F.lit(1).alias("_ord_kind"),
-        F.col("offset").alias("_ord_tie"),
+        F.col("offset").alias("_ord_tie"), F.col("offset").alias("_ord_id"),
         F.lit(None).cast(marker_type(marks, extra)).alias("_mark"),
         "property", "value", "_t_ms", "offset")
     both = mark_rows.unionByName(probe_rows)
-    tagged = scan.last_marker(both, ["machine_id"], ["_ord_t", "_ord_kind", "_ord_tie"],
-                              "_mark", scan_width_ms, out="_in")
+    # A reading's copies are equal on every order column, so the scan keeps one.
+    tagged = scan.last_marker(both, ["machine_id"], ["_ord_t", "_ord_kind", "_ord_tie", "_ord_id"],
+                              "_mark", scan_width_ms, out="_in", drop_copies=True)
     probes = tagged.filter(F.col("_ord_kind") == F.lit(1))
     inside = (F.col("_in").isNotNull() & (F.col("_in")["_start_ms"] <= F.col("_t_ms"))
               & (F.col("_t_ms") < F.col("_in")["_end_ms"]))
@@ -235,9 +238,9 @@ def interval_reading_stats(tagged: DataFrame) -> DataFrame:
 
 
 def part_count_rows(state: DataFrame) -> DataFrame:
-    return one_per_offset(
-        state.filter((F.col("property") == F.lit(PART_COUNT)) & is_usable_reading("value"))
-             .select("machine_id", "value", "timestamp", "offset"))
+    """Usable part-counter rows; copies of a delivery are still present."""
+    return (state.filter((F.col("property") == F.lit(PART_COUNT)) & is_usable_reading("value"))
+                 .select("machine_id", "value", "timestamp", "offset"))
 
 
 def first_sightings(state: DataFrame) -> DataFrame:
@@ -249,11 +252,13 @@ def first_sightings(state: DataFrame) -> DataFrame:
     """
     rows = part_count_rows(state)
     firsts = rows.groupBy("machine_id", "value").agg(F.min("timestamp").alias("timestamp"))
+    # Copies do not change a minimum; they are dropped from the few survivors, whose
+    # rows are already partitioned by the join keys, so no extra shuffle is needed.
     timed = rows.join(firsts.filter(F.col("timestamp").isNotNull()),
-                      ["machine_id", "value", "timestamp"], "left_semi")
-    never_timed = rows.filter(F.col("timestamp").isNull()).join(
+                      ["machine_id", "value", "timestamp"], "left_semi").distinct()
+    never_timed = one_per_offset(rows.filter(F.col("timestamp").isNull()).join(
         firsts.filter(F.col("timestamp").isNull()).select("machine_id", "value"),
-        ["machine_id", "value"], "left_semi")
+        ["machine_id", "value"], "left_semi"))
     return timed.unionByName(never_timed).select("machine_id", "value", "timestamp", "offset")
 
 
@@ -371,14 +376,13 @@ def parts_per_day(sightings: DataFrame) -> DataFrame:
 
 def counter_resets(state: DataFrame, scan_width_ms: int = TELEMETRY_SCAN_MS) -> DataFrame:
     """Counter readings lower than the machine's reading just before them."""
-    rows = one_per_offset(
-        state.filter(F.col("property") == F.lit(PART_COUNT))
-             .select("machine_id", "value", "timestamp", "offset"))
+    rows = (state.filter(F.col("property") == F.lit(PART_COUNT))
+                 .select("machine_id", "value", "timestamp", "offset"))
     nums = (rows.filter(F.col("timestamp").isNotNull())
                 .withColumn("_n", counter_value("value"))
                 .filter(F.col("_n").isNotNull()))
     prev = scan.previous_row(nums, ["machine_id"], ["timestamp", "offset"], ["_n"],
-                             scan_width_ms, out="_prev")
+                             scan_width_ms, out="_prev", drop_copies=True)
     return (prev.filter(F.col("_n") < F.col("_prev")["_n"])
             .select("machine_id", "offset", millis_to_instant("timestamp").alias("timestamp"),
                     F.col("_n").alias("value"), F.col("_prev")["_n"].alias("prev_value")))
@@ -395,8 +399,8 @@ def latest_values(df: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     A max over a (timestamp, offset, value) struct is a partial aggregate, so a
     busy machine is reduced map-side before the shuffle.
     """
-    rows = one_per_offset(df.filter(F.col("timestamp").isNotNull()
-                                    & (F.col("timestamp") <= F.lit(_ms(as_of)))))
+    # Copies cannot change a maximum, so no de-duplication is needed.
+    rows = df.filter(F.col("timestamp").isNotNull() & (F.col("timestamp") <= F.lit(_ms(as_of))))
     best = rows.groupBy("machine_id", "property").agg(
         F.max(F.struct("timestamp", "offset", "value")).alias("_best"))
     return best.select("machine_id", "property", F.col("_best")["value"].alias("value"),
@@ -425,10 +429,9 @@ def late_rows(df: DataFrame, table_name: str,
     A running maximum of the timestamp in offset (arrival) order, excluding the
     row itself, is the latest time seen before it; the row is late by the gap.
     """
-    rows = one_per_offset(df.filter(F.col("timestamp").isNotNull())
-                          .select("machine_id", "timestamp", "offset"))
+    rows = df.filter(F.col("timestamp").isNotNull()).select("machine_id", "timestamp", "offset")
     seen = scan.running_max(rows, ["machine_id"], ["offset"], "timestamp", scan_width,
-                            out="_seen", inclusive=False)
+                            out="_seen", inclusive=False, drop_copies=True)
     return (seen.filter(F.col("_seen") > F.col("timestamp"))
             .select(F.lit(table_name).alias("table_name"), "machine_id", "offset", "timestamp",
                     (F.col("_seen") - F.col("timestamp")).alias("lateness_ms")))

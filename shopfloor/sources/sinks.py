@@ -65,3 +65,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints")
     spark.sparkContext.setCheckpointDir(base)
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result as Parquet under the shared checkpoint location
+    and return a frame that reads it back.
+
+    Cuts the lineage of a relation that several later stages read, so it is
+    computed once; the written copy also survives the loss of the executors that
+    computed it. Each call writes a new folder.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = workspace_dir(spark, "staged", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
