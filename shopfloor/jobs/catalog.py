@@ -33,6 +33,7 @@ REPORTS: dict[str, Job] = {
     "state_durations_daily": telemetry.state_durations_daily,
     "active_machines_per_bucket": telemetry.active_machines_per_bucket,
     "merged_state_runs": telemetry.merged_state_runs,
+    "machine_utilization_daily": telemetry.machine_utilization_daily,
     "number_shifts": timeclock.number_shifts,
     "punch_ticks": timeclock.punch_ticks,
     "shift_occupancy": timeclock.shift_occupancy,

@@ -129,3 +129,9 @@ def active_machines_per_bucket(spark: SparkSession, tables_dir: str,
 
 def merged_state_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.merged_state_runs(_intervals(spark, tables_dir))
+
+
+def machine_utilization_daily(spark: SparkSession, tables_dir: str,
+                              period: ReportPeriod = PLANT_PERIOD) -> DataFrame:
+    return plan.machine_utilization_daily(_intervals(spark, tables_dir), period.start,
+                                          period.end, period.as_of)

@@ -563,3 +563,18 @@ def merged_state_runs(intervals: DataFrame, scan_width_ms: int = TELEMETRY_SCAN_
                     F.col("_first")["timestamp"].alias("run_start"),
                     F.col("_last")["next_timestamp"].alias("run_end"),
                     "intervals", F.col("_first")["offset"].alias("first_offset")))
+
+
+def machine_utilization_daily(intervals: DataFrame, start: dt.datetime | str,
+                              end: dt.datetime | str, as_of: dt.datetime | str) -> DataFrame:
+    """Share of each machine's reported time per UTC day that it was ACTIVE.
+
+    Built on :func:`state_durations_daily`: ``covered_seconds`` is the time the
+    machine's state intervals cover in the day, ``active_seconds`` the part of it
+    in state ``ACTIVE``, and ``utilization`` their ratio.
+    """
+    durations = state_durations_daily(intervals, start, end, as_of)
+    active = F.sum(F.when(F.col("value") == F.lit(ACTIVE), F.col("seconds")).otherwise(0.0))
+    return (durations.groupBy("machine_id", "day")
+            .agg(active.alias("active_seconds"), F.sum("seconds").alias("covered_seconds"))
+            .withColumn("utilization", F.col("active_seconds") / F.col("covered_seconds")))
