@@ -276,12 +276,13 @@ def invalid_punches(punches: DataFrame, as_of: dt.datetime | str, max_hours: flo
 
 
 def overlapping_punches(punches: DataFrame, as_of: dt.datetime | str,
-                        bin_us: int = DAY_US) -> DataFrame:
+                        bin_us: int = HOUR_US) -> DataFrame:
     """Pairs of punches of one employee that overlap in time, with the overlap.
 
-    Each punch is listed under every day it covers and pairs are matched on
-    (employee, day). A pair is reported only under the day its overlap begins,
-    so no pair is counted twice and no de-duplication is needed.
+    Each punch is listed under every hour it covers and pairs are matched on
+    (employee, hour), so only punches open in the same hour are compared, even
+    for a badge shared by many people. A pair is reported only under the hour its
+    overlap begins, so no pair is counted twice and no de-duplication is needed.
     """
     s = F.unix_micros("date_start")
     e = F.unix_micros(_end_or(as_of))

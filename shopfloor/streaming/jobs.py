@@ -119,11 +119,39 @@ def _machine_job(spark: SparkSession, feeds: dict[str, str], workspace: str, nam
 
 def stream_execution_intervals(spark: SparkSession, feeds: dict[str, str], workspace: str,
                                available_now: bool = True, files_per_batch: int = 1):
-    """Execution intervals kept current as state rows stream in."""
-    return _machine_job(
-        spark, feeds, workspace, ["machine_state"],
-        lambda t: telemetry.execution_intervals(t["machine_state"]),
-        available_now, files_per_batch)
+    """Execution intervals kept current as state rows stream in, upserted by offset.
+
+    A micro-batch can only change the intervals of its own rows and of the row
+    just before each machine's earliest new row. So per machine it recomputes
+    from the latest stored timestamp before that earliest new row onward and
+    rewrites those intervals; a late row that splits an interval corrects the
+    earlier one. The work per batch follows how late the rows are, not how long
+    the machine's history is.
+    """
+    store = EpochTable(spark, f"{workspace}/rows/machine_state", SCHEMAS["machine_state"])
+    schema = telemetry.execution_intervals(_empty(spark, "machine_state")).schema
+    view = KeyedView(spark, f"{workspace}/result", schema)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        store.write(batch.filter(F.col("property") == F.lit(telemetry.EXECUTION)), epoch_id)
+        stored = store.read().filter(F.col(EPOCH) <= F.lit(epoch_id))
+        new = stored.filter(F.col(EPOCH) == F.lit(epoch_id))
+        first_new = (new.filter(F.col("timestamp").isNotNull()).groupBy("machine_id")
+                     .agg(F.min("timestamp").alias("_first_new")))
+        before = (stored.filter(F.col(EPOCH) < F.lit(epoch_id)).join(first_new, "machine_id")
+                  .filter(F.col("timestamp") < F.col("_first_new"))
+                  .groupBy("machine_id").agg(F.max("timestamp").alias("_before")))
+        start = (first_new.join(before, "machine_id", "left")
+                 .select("machine_id", F.coalesce("_before", "_first_new").alias("_from")))
+        affected = (stored.drop(EPOCH).join(start, "machine_id")
+                    .filter(F.col("timestamp") >= F.col("_from")).drop("_from"))
+        untimed = new.filter(F.col("timestamp").isNull()).drop(EPOCH)
+        rows = (telemetry.execution_intervals(affected.unionByName(untimed))
+                .withColumn(GROUP, F.col("offset").cast("string")))
+        view.replace(epoch_id, rows, rows.select(GROUP))
+
+    stream = table_feed(spark, feeds["machine_state"], "machine_state", files_per_batch)
+    return _start(stream, handle, workspace, available_now, view.current)
 
 
 def stream_recent_activity(spark: SparkSession, feeds: dict[str, str], workspace: str,
