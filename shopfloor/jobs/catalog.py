@@ -34,6 +34,7 @@ REPORTS: dict[str, Job] = {
     "active_machines_per_bucket": telemetry.active_machines_per_bucket,
     "merged_state_runs": telemetry.merged_state_runs,
     "machine_utilization_daily": telemetry.machine_utilization_daily,
+    "reading_gaps": telemetry.reading_gaps,
     "number_shifts": timeclock.number_shifts,
     "punch_ticks": timeclock.punch_ticks,
     "shift_occupancy": timeclock.shift_occupancy,

@@ -135,3 +135,7 @@ def machine_utilization_daily(spark: SparkSession, tables_dir: str,
                               period: ReportPeriod = PLANT_PERIOD) -> DataFrame:
     return plan.machine_utilization_daily(_intervals(spark, tables_dir), period.start,
                                           period.end, period.as_of)
+
+
+def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.reading_gaps(_values(spark, tables_dir))

@@ -100,11 +100,11 @@ def approx_heavy_machines(values: DataFrame, share: float = 0.01) -> DataFrame:
     """Machines producing at least ``share`` of all readings, with their counts.
 
     Counts per machine are partial aggregates (one small record per machine and
-    task), which answers exactly at the cost of a sketch; the total is summed
-    over the per-machine counts.
+    task), which answers exactly at the cost of a sketch. The total is a scalar
+    subquery over the per-machine counts, evaluated once and used as a constant.
     """
     per_machine = (one_per_offset(values.select("machine_id", "offset"))
                    .groupBy("machine_id").agg(F.count(F.lit(1)).alias("readings")))
-    with_total = per_machine.withColumn("_n", F.sum("readings").over(W.partitionBy()))
-    return (with_total.filter(F.col("readings") >= F.col("_n") * F.lit(share))
+    total = per_machine.select(F.sum("readings")).scalar()
+    return (per_machine.filter(F.col("readings") >= total * F.lit(share))
             .select("machine_id", "readings"))

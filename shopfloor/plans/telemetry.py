@@ -578,3 +578,25 @@ def machine_utilization_daily(intervals: DataFrame, start: dt.datetime | str,
     return (durations.groupBy("machine_id", "day")
             .agg(active.alias("active_seconds"), F.sum("seconds").alias("covered_seconds"))
             .withColumn("utilization", F.col("active_seconds") / F.col("covered_seconds")))
+
+
+def reading_gaps(values: DataFrame, min_gap_seconds: float = 900,
+                 scan_width_ms: int = TELEMETRY_SCAN_MS) -> DataFrame:
+    """Sensor outages: gaps longer than ``min_gap_seconds`` between consecutive
+    usable readings of one machine and property (device time order).
+
+    Each usable reading with a time is paired with the previous one of its
+    machine and property by a bucketed scan; copies of a delivery are dropped in
+    the scan. ``gap_start`` and ``gap_end`` are the two readings' times and
+    ``offset`` is the reading that ends the gap.
+    """
+    rows = (values.filter(is_usable_reading("value") & F.col("timestamp").isNotNull())
+            .select("machine_id", "property", "timestamp", "offset"))
+    prev = scan.previous_row(rows, ["machine_id", "property"], ["timestamp", "offset"],
+                             ["timestamp"], scan_width_ms, out="_prev", drop_copies=True)
+    gap = F.col("timestamp") - F.col("_prev")["timestamp"]
+    return (prev.filter(gap > F.lit(int(min_gap_seconds * 1000)))
+            .select("machine_id", "property",
+                    millis_to_instant(F.col("_prev")["timestamp"]).alias("gap_start"),
+                    millis_to_instant("timestamp").alias("gap_end"),
+                    (gap / F.lit(1000.0)).alias("gap_seconds"), "offset"))
