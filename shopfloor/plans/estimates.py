@@ -61,12 +61,12 @@ def approx_cycle_time_quantiles(cycles: DataFrame, relative_error: float = 0.005
                     "p50_seconds", "p90_seconds")
 
 
-def approx_reading_quantiles(values: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_reading_quantiles(values: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Median, 95th and 99th percentile of each numeric sensor property per machine.
 
     ``percentile_approx`` keeps a mergeable rank summary per group; its answers
     are values of the group whose rank is within n / ``accuracy`` of the exact
-    rank.
+    rank (n / 1000 by default, ten times inside a 1% bound).
     """
     nums = (one_per_offset(values.select("machine_id", "property", "value", "offset"))
             .withColumn("_x", decimal_value("value"))

@@ -223,8 +223,9 @@ def readings_outside_active(values: DataFrame, intervals: DataFrame,
 
 def interval_reading_stats(tagged: DataFrame) -> DataFrame:
     """Reading counts and numeric summaries per ACTIVE interval and property."""
-    num = decimal_value("value")
-    return (tagged.groupBy("interval_offset", "property")
+    num = F.col("_num")
+    return (tagged.withColumn("_num", decimal_value("value"))
+            .groupBy("interval_offset", "property")
             .agg(F.first("machine_id").alias("machine_id"),
                  F.count(F.lit(1)).alias("readings"),
                  F.count(num).alias("numeric_readings"),
@@ -477,8 +478,9 @@ def readings_per_hour(values: DataFrame) -> DataFrame:
     """Hourly roll-up per machine and property: deliveries, sentinels, numbers."""
     rows = one_per_offset(values.filter(F.col("timestamp").isNotNull()))
     hour_ms = F.floor(F.col("timestamp") / F.lit(3_600_000)).cast("long") * F.lit(3_600_000)
-    num = decimal_value("value")
-    return (rows.groupBy("machine_id", "property", millis_to_instant(hour_ms).alias("hour"))
+    num = F.col("_num")
+    return (rows.withColumn("_num", decimal_value("value"))
+            .groupBy("machine_id", "property", millis_to_instant(hour_ms).alias("hour"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count_if(F.col("value") == F.lit("UNAVAILABLE")).alias("unavailable"),
                  F.count(num).alias("numeric_readings"),
