@@ -24,9 +24,18 @@ def _values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Execution intervals, written once as a staged table that later stages read."""
-    return stage_table(plan.execution_intervals(_state(spark, tables_dir)),
-                       "machine_execution_state")
+    """Execution intervals computed in the same plan, for reports that read them once."""
+    return plan.execution_intervals(_state(spark, tables_dir))
+
+
+def _staged_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Execution intervals written once as a staged table, for reports whose plan
+    reads them more than once (an as-of scan reads its input twice)."""
+    return stage_table(_intervals(spark, tables_dir), "machine_execution_state")
+
+
+def _staged_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_table(plan.cycles_for_matching(_state(spark, tables_dir)), "part_cycles")
 
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,20 +53,20 @@ def recent_activity(spark: SparkSession, tables_dir: str,
 
 def recent_data(spark: SparkSession, tables_dir: str,
                 period: ReportPeriod = PLANT_PERIOD) -> DataFrame:
-    return plan.recent_data(_values(spark, tables_dir), _intervals(spark, tables_dir),
+    return plan.recent_data(_values(spark, tables_dir), _staged_intervals(spark, tables_dir),
                             period.as_of, period.recent_data_intervals)
 
 
 def active_readings_all(spark: SparkSession, tables_dir: str,
                         period: ReportPeriod = PLANT_PERIOD) -> DataFrame:
-    return plan.active_readings_all(_values(spark, tables_dir), _intervals(spark, tables_dir),
+    return plan.active_readings_all(_values(spark, tables_dir), _staged_intervals(spark, tables_dir),
                                     period.as_of)
 
 
 def readings_outside_active(spark: SparkSession, tables_dir: str,
                             period: ReportPeriod = PLANT_PERIOD) -> DataFrame:
     return plan.readings_outside_active(_values(spark, tables_dir),
-                                        _intervals(spark, tables_dir), period.as_of)
+                                        _staged_intervals(spark, tables_dir), period.as_of)
 
 
 def interval_reading_stats(spark: SparkSession, tables_dir: str,
@@ -74,11 +83,14 @@ def part_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def part_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.part_activity(_state(spark, tables_dir), _intervals(spark, tables_dir))
+    return plan.part_activity(_state(spark, tables_dir), _staged_intervals(spark, tables_dir),
+                              cycles=_staged_cycles(spark, tables_dir))
 
 
 def cycle_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.cycle_activity_counts(_state(spark, tables_dir), _intervals(spark, tables_dir))
+    return plan.cycle_activity_counts(_state(spark, tables_dir),
+                                      _staged_intervals(spark, tables_dir),
+                                      cycles=_staged_cycles(spark, tables_dir))
 
 
 def parts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +140,7 @@ def active_machines_per_bucket(spark: SparkSession, tables_dir: str,
 
 
 def merged_state_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.merged_state_runs(_intervals(spark, tables_dir))
+    return plan.merged_state_runs(_staged_intervals(spark, tables_dir))
 
 
 def machine_utilization_daily(spark: SparkSession, tables_dir: str,

@@ -332,19 +332,24 @@ def _cycle_of_active_start(cycles: DataFrame, intervals: DataFrame,
                     "timestamp", "next_timestamp"))
 
 
-def _cycles_for_matching(sightings: DataFrame, scan_width_ms: int) -> DataFrame:
-    return _ordered_cycles(sightings, scan_width_ms)
+def cycles_for_matching(state: DataFrame, scan_width_ms: int = TELEMETRY_SCAN_MS) -> DataFrame:
+    """Part cycles with their ordering key, the input of :func:`part_activity` and
+    :func:`cycle_activity_counts`; stage it when both are computed."""
+    return _ordered_cycles(first_sightings(state), scan_width_ms)
 
 
 def part_activity(state: DataFrame, intervals: DataFrame,
-                  scan_width_ms: int = TELEMETRY_SCAN_MS) -> DataFrame:
+                  scan_width_ms: int = TELEMETRY_SCAN_MS,
+                  cycles: DataFrame | None = None) -> DataFrame:
     """ACTIVE intervals that began inside each part cycle, newest cycle first.
 
     A cycle runs between the first sightings of successive counter values; an
     interval matches when its start is strictly inside. Counter resets are not
-    handled: a repeated value is not a new sighting.
+    handled: a repeated value is not a new sighting. ``cycles`` may pass in a
+    stored result of :func:`cycles_for_matching`.
     """
-    cycles = _cycles_for_matching(first_sightings(state), scan_width_ms)
+    if cycles is None:
+        cycles = cycles_for_matching(state, scan_width_ms)
     matched = _cycle_of_active_start(cycles, intervals, scan_width_ms)
     return (matched.select("part_count", "machine_id", "part_count_timestamp",
                            "part_count_prev_timestamp", "timestamp", "next_timestamp")
@@ -352,9 +357,12 @@ def part_activity(state: DataFrame, intervals: DataFrame,
 
 
 def cycle_activity_counts(state: DataFrame, intervals: DataFrame,
-                          scan_width_ms: int = TELEMETRY_SCAN_MS) -> DataFrame:
-    """For every complete part cycle, the number of ACTIVE intervals begun in it."""
-    cycles = _cycles_for_matching(first_sightings(state), scan_width_ms)
+                          scan_width_ms: int = TELEMETRY_SCAN_MS,
+                          cycles: DataFrame | None = None) -> DataFrame:
+    """For every complete part cycle, the number of ACTIVE intervals begun in it.
+    ``cycles`` may pass in a stored result of :func:`cycles_for_matching`."""
+    if cycles is None:
+        cycles = cycles_for_matching(state, scan_width_ms)
     matched = _cycle_of_active_start(cycles, intervals, scan_width_ms)
     counts = matched.groupBy("cycle_offset").agg(F.count(F.lit(1)).alias("active_starts"))
     complete = cycles.filter(F.col("part_count_timestamp").isNotNull()
