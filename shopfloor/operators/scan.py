@@ -13,8 +13,9 @@ buckets instead:
    parts are combined.
 
 The rows are shuffled once, by ``(key, bucket)``. The summaries are minima,
-maxima or sums, computed from the same input with map-side partial aggregation,
-so only one small record per bucket and task moves for them.
+maxima or sums computed from the input rows with map-side partial aggregation
+(copies of a row cannot change a minimum or maximum), so only one small record
+per bucket and task moves for them.
 
 This is a two-level parallel prefix scan. Bucketing by the first order column
 keeps every bucket's rows contiguous in the key's order, so the combination is
@@ -89,13 +90,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  drop_copies: bool = False) -> DataFrame:
     """Add struct column ``out`` holding ``payload`` of the previous row of the same
     key in ``order`` (null for the first row), like ``lag(1)`` over the key."""
-    rec = _record(order, payload)
-    b = _prepare(df, keys, order, width, drop_copies)
-    local = b.withColumn(_LOCAL, F.lag(rec, 1).over(W.partitionBy(*keys, _BUCKET).orderBy(*order)))
-    summary = b.groupBy(*keys, _BUCKET).agg(F.max(rec).alias(_SUMMARY))
-    carry = summary.select(*keys, _BUCKET, F.lag(_SUMMARY, 1).over(
-        W.partitionBy(*keys).orderBy(_BUCKET)).alias(_CARRY))
-    return _finish(local, keys, carry, F.coalesce(F.col(_LOCAL), F.col(_CARRY)), out)
+    return _neighbour(df, keys, order, payload, width, out, drop_copies, before=True)
 
 
 def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -103,12 +98,31 @@ def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
              drop_copies: bool = False) -> DataFrame:
     """Add struct column ``out`` holding ``payload`` of the next row of the same key
     in ``order`` (null for the last row), like ``lead(1)`` over the key."""
+    return _neighbour(df, keys, order, payload, width, out, drop_copies, before=False)
+
+
+def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+               payload: Sequence[str], width: int, out: str, drop_copies: bool,
+               before: bool) -> DataFrame:
     rec = _record(order, payload)
+    raw = _with_bucket(df, order, width)
     b = _prepare(df, keys, order, width, drop_copies)
-    local = b.withColumn(_LOCAL, F.lead(rec, 1).over(W.partitionBy(*keys, _BUCKET).orderBy(*order)))
-    summary = b.groupBy(*keys, _BUCKET).agg(F.min(rec).alias(_SUMMARY))
-    carry = summary.select(*keys, _BUCKET, F.lead(_SUMMARY, 1).over(
-        W.partitionBy(*keys).orderBy(_BUCKET)).alias(_CARRY))
+    within = W.partitionBy(*keys, _BUCKET).orderBy(*order)
+    across = W.partitionBy(*keys).orderBy(_BUCKET)
+    shift = F.lag if before else F.lead
+    extreme = F.max if before else F.min
+    local = b.withColumn(_LOCAL, shift(rec, 1).over(within))
+    if list(payload) == [order[0]]:
+        # The carried value is the first order column itself: a plain minimum or
+        # maximum, which aggregates by hashing instead of sorting.
+        first = order[0]
+        summary = raw.groupBy(*keys, _BUCKET).agg(extreme(first).alias(_SUMMARY))
+        carry = summary.select(*keys, _BUCKET, shift(_SUMMARY, 1).over(across).alias(_CARRY))
+        value = F.coalesce(F.col(_LOCAL)[first], F.col(_CARRY))
+        combined = F.when(value.isNotNull(), F.struct(value.alias(first)))
+        return _finish(local, keys, carry, combined, out)
+    summary = raw.groupBy(*keys, _BUCKET).agg(extreme(rec).alias(_SUMMARY))
+    carry = summary.select(*keys, _BUCKET, shift(_SUMMARY, 1).over(across).alias(_CARRY))
     return _finish(local, keys, carry, F.coalesce(F.col(_LOCAL), F.col(_CARRY)), out)
 
 
@@ -119,16 +133,7 @@ def last_marker(df: DataFrame, keys: Sequence[str], order: Sequence[str], marker
     rows of the same key at or before this row (strictly before if not
     ``inclusive``). This is the as-of lookup: put markers and probes in one frame,
     with probes sorting after markers at equal times."""
-    rec = F.when(F.col(marker).isNotNull(), F.struct(
-        *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col(marker).alias("m")))
-    b = _prepare(df, keys, order, width, drop_copies)
-    frame = W.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(
-        W.unboundedPreceding, 0 if inclusive else -1)
-    local = b.withColumn(_LOCAL, F.max(rec).over(frame))
-    summary = b.groupBy(*keys, _BUCKET).agg(F.max(rec).alias(_SUMMARY))
-    carry = summary.select(*keys, _BUCKET, F.max(_SUMMARY).over(
-        W.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(W.unboundedPreceding, -1)).alias(_CARRY))
-    return _finish(local, keys, carry, F.coalesce(F.col(_LOCAL), F.col(_CARRY))["m"], out)
+    return _marker_scan(df, keys, order, marker, width, out, inclusive, drop_copies, latest=True)
 
 
 def first_marker(df: DataFrame, keys: Sequence[str], order: Sequence[str], marker: str,
@@ -137,18 +142,33 @@ def first_marker(df: DataFrame, keys: Sequence[str], order: Sequence[str], marke
     """Add column ``out``: the earliest non-null value of column ``marker`` among the
     rows of the same key at or after this row (strictly after if not
     ``inclusive``); the forward as-of lookup."""
+    return _marker_scan(df, keys, order, marker, width, out, inclusive, drop_copies, latest=False)
+
+
+def _marker_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], marker: str,
+                 width: int, out: str, inclusive: bool, drop_copies: bool,
+                 latest: bool) -> DataFrame:
     rec = F.when(F.col(marker).isNotNull(), F.struct(
         *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col(marker).alias("m")))
+    raw = _with_bucket(df, order, width)
     b = _prepare(df, keys, order, width, drop_copies)
-    # A running frame over the reversed order; a frame ending at "unbounded
+    pick = F.max if latest else F.min
+    # Scanning forward takes the latest marker so far; scanning backward the
+    # earliest one ahead. Both are running frames; a frame ending at "unbounded
     # following" would be recomputed for every row.
-    frame = W.partitionBy(*keys, _BUCKET).orderBy(*[F.desc(o) for o in order]).rowsBetween(
+    direction = [F.col(o) for o in order] if latest else [F.desc(o) for o in order]
+    frame = W.partitionBy(*keys, _BUCKET).orderBy(*direction).rowsBetween(
         W.unboundedPreceding, 0 if inclusive else -1)
-    local = b.withColumn(_LOCAL, F.min(rec).over(frame))
-    summary = b.groupBy(*keys, _BUCKET).agg(F.min(rec).alias(_SUMMARY))
-    carry = summary.select(*keys, _BUCKET, F.min(_SUMMARY).over(
-        W.partitionBy(*keys).orderBy(F.desc(_BUCKET)).rowsBetween(W.unboundedPreceding, -1)
-    ).alias(_CARRY))
+    local = b.withColumn(_LOCAL, pick(rec).over(frame))
+    # Summaries: every bucket that has rows (a hash aggregate without payload),
+    # with the extreme marker of the bucket, aggregated over marker rows only.
+    buckets = raw.select(*keys, _BUCKET).distinct()
+    marked = (raw.filter(F.col(marker).isNotNull()).groupBy(*keys, _BUCKET)
+              .agg(pick(rec).alias(_SUMMARY)))
+    summary = buckets.join(marked, [*keys, _BUCKET], "left")
+    ahead = F.col(_BUCKET) if latest else F.desc(_BUCKET)
+    carry = summary.select(*keys, _BUCKET, pick(_SUMMARY).over(
+        W.partitionBy(*keys).orderBy(ahead).rowsBetween(W.unboundedPreceding, -1)).alias(_CARRY))
     return _finish(local, keys, carry, F.coalesce(F.col(_LOCAL), F.col(_CARRY))["m"], out)
 
 
@@ -157,11 +177,12 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
                 drop_copies: bool = False) -> DataFrame:
     """Add column ``out``: the maximum of ``value`` over the rows of the same key up
     to this row in ``order`` (excluding it if not ``inclusive``); nulls are skipped."""
+    raw = _with_bucket(df, order, width)
     b = _prepare(df, keys, order, width, drop_copies)
     frame = W.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(
         W.unboundedPreceding, 0 if inclusive else -1)
     local = b.withColumn(_LOCAL, F.max(value).over(frame))
-    summary = b.groupBy(*keys, _BUCKET).agg(F.max(value).alias(_SUMMARY))
+    summary = raw.groupBy(*keys, _BUCKET).agg(F.max(value).alias(_SUMMARY))
     carry = summary.select(*keys, _BUCKET, F.max(_SUMMARY).over(
         W.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(W.unboundedPreceding, -1)).alias(_CARRY))
     return _finish(local, keys, carry, F.greatest(F.col(_LOCAL), F.col(_CARRY)), out)
