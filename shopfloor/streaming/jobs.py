@@ -91,13 +91,24 @@ def _empty(spark: SparkSession, name: str) -> DataFrame:
 
 def _machine_job(spark: SparkSession, feeds: dict[str, str], workspace: str, names: list[str],
                  compute: Callable[[dict[str, DataFrame]], DataFrame], available_now: bool,
-                 files_per_batch: int):
+                 files_per_batch: int, with_intervals: bool = False):
+    """Recompute ``compute`` for the machines each micro-batch touches.
+
+    The touched machines' stored rows (and, with ``with_intervals``, their
+    execution intervals under the key ``"intervals"``) are kept in memory for the
+    length of the micro-batch, since the plans read them more than once, and
+    released when it ends.
+    """
     stores = {n: EpochTable(spark, f"{workspace}/rows/{n}", SCHEMAS[n]) for n in names}
-    schema = compute({n: _empty(spark, n) for n in names}).schema
+    empty = {n: _empty(spark, n) for n in names}
+    if with_intervals:
+        empty["intervals"] = telemetry.execution_intervals(empty["machine_state"])
+    schema = compute(empty).schema
     view = KeyedView(spark, f"{workspace}/result", schema)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
+        kept = [batch]
         try:
             touched = None
             for n in names:
@@ -105,13 +116,21 @@ def _machine_job(spark: SparkSession, feeds: dict[str, str], workspace: str, nam
                 stores[n].write(rows, epoch_id)
                 ids = rows.select("machine_id").distinct()
                 touched = ids if touched is None else touched.unionByName(ids)
-            touched = touched.filter(F.col("machine_id").isNotNull()).distinct()
-            inputs = {n: stores[n].read().drop(EPOCH).join(touched, "machine_id", "left_semi")
-                      for n in names}
+            touched = touched.filter(F.col("machine_id").isNotNull()).distinct().persist()
+            kept.append(touched)
+            inputs = {}
+            for n in names:
+                inputs[n] = (stores[n].read().filter(F.col(EPOCH) <= F.lit(epoch_id)).drop(EPOCH)
+                             .join(touched, "machine_id", "left_semi").persist())
+                kept.append(inputs[n])
+            if with_intervals:
+                inputs["intervals"] = telemetry.execution_intervals(inputs["machine_state"]).persist()
+                kept.append(inputs["intervals"])
             rows = compute(inputs).withColumn(GROUP, F.col("machine_id"))
             view.replace(epoch_id, rows, touched.select(F.col("machine_id").alias(GROUP)))
         finally:
-            batch.unpersist()
+            for df in reversed(kept):
+                df.unpersist()
 
     stream = _tagged_feeds(spark, feeds, names, files_per_batch)
     return _start(stream, handle, workspace, available_now, view.current)
@@ -160,9 +179,8 @@ def stream_recent_activity(spark: SparkSession, feeds: dict[str, str], workspace
     """Each machine's latest ACTIVE intervals kept current as state rows stream in."""
     return _machine_job(
         spark, feeds, workspace, ["machine_state"],
-        lambda t: telemetry.recent_activity(telemetry.execution_intervals(t["machine_state"]),
-                                            period.recent_intervals),
-        available_now, files_per_batch)
+        lambda t: telemetry.recent_activity(t["intervals"], period.recent_intervals),
+        available_now, files_per_batch, with_intervals=True)
 
 
 def stream_recent_data(spark: SparkSession, feeds: dict[str, str], workspace: str,
@@ -171,10 +189,9 @@ def stream_recent_data(spark: SparkSession, feeds: dict[str, str], workspace: st
     """Readings in each machine's latest ACTIVE intervals, kept current."""
     return _machine_job(
         spark, feeds, workspace, ["machine_state", "machine_values"],
-        lambda t: telemetry.recent_data(t["machine_values"],
-                                        telemetry.execution_intervals(t["machine_state"]),
+        lambda t: telemetry.recent_data(t["machine_values"], t["intervals"],
                                         period.as_of, period.recent_data_intervals),
-        available_now, files_per_batch)
+        available_now, files_per_batch, with_intervals=True)
 
 
 def stream_active_readings_all(spark: SparkSession, feeds: dict[str, str], workspace: str,
@@ -183,21 +200,18 @@ def stream_active_readings_all(spark: SparkSession, feeds: dict[str, str], works
     """Every usable reading tagged with its ACTIVE interval, kept current."""
     return _machine_job(
         spark, feeds, workspace, ["machine_state", "machine_values"],
-        lambda t: telemetry.active_readings_all(t["machine_values"],
-                                                telemetry.execution_intervals(t["machine_state"]),
-                                                period.as_of),
-        available_now, files_per_batch)
+        lambda t: telemetry.active_readings_all(t["machine_values"], t["intervals"], period.as_of),
+        available_now, files_per_batch, with_intervals=True)
 
 
 def stream_part_activity(spark: SparkSession, feeds: dict[str, str], workspace: str,
                          available_now: bool = True, files_per_batch: int = 1):
     """Part cycles and the ACTIVE intervals begun in them, kept current."""
     def compute(t):
-        state = t["machine_state"]
-        return telemetry.part_activity(state, telemetry.execution_intervals(state))
+        return telemetry.part_activity(t["machine_state"], t["intervals"])
 
     return _machine_job(spark, feeds, workspace, ["machine_state"], compute, available_now,
-                        files_per_batch)
+                        files_per_batch, with_intervals=True)
 
 
 def _latest_job(spark: SparkSession, feeds: dict[str, str], workspace: str, name: str,

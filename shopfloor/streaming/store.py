@@ -55,13 +55,22 @@ class KeyedView:
             + [T.StructField(PRESENT, T.BooleanType())]))
 
     def replace(self, epoch_id: int, rows: DataFrame, touched: DataFrame) -> None:
-        """Replace the groups in ``touched`` (a frame of ``_group``) by ``rows``."""
-        live = rows.withColumn(PRESENT, F.lit(True))
-        gone = (touched.select(GROUP).distinct()
-                .join(rows.select(GROUP).distinct(), GROUP, "left_anti")
-                .select(GROUP, *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-                        F.lit(False).alias(PRESENT)))
-        self.log.write(live.unionByName(gone), epoch_id)
+        """Replace the groups in ``touched`` (a frame of ``_group``) by ``rows``.
+
+        ``rows`` is read twice (the rows, then the groups that still have rows),
+        so it is kept for the length of the write.
+        """
+        rows = rows.persist()
+        try:
+            live = rows.withColumn(PRESENT, F.lit(True))
+            gone = (touched.select(GROUP).distinct()
+                    .join(rows.select(GROUP).distinct(), GROUP, "left_anti")
+                    .select(GROUP, *[F.lit(None).cast(f.dataType).alias(f.name)
+                                     for f in self.schema.fields],
+                            F.lit(False).alias(PRESENT)))
+            self.log.write(live.unionByName(gone), epoch_id)
+        finally:
+            rows.unpersist()
 
     def current(self) -> DataFrame:
         log = self.log.read()
