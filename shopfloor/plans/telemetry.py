@@ -38,7 +38,9 @@ def one_per_offset(df: DataFrame) -> DataFrame:
 
     Copies are identical rows, so a ``distinct`` over the selected columns is the
     same as one row per offset. It runs as a hash aggregate with no buffers, and
-    copies collapse map-side before any row is shuffled.
+    copies collapse map-side before any row is shuffled: even an offset delivered
+    millions of times reaches its reducer as at most one row per map task. Plans
+    de-duplicate before their scans and joins for that reason.
     """
     return df.distinct()
 
@@ -73,18 +75,17 @@ def execution_intervals(state: DataFrame, property_name: str = EXECUTION,
     null for the last. Rows with a null timestamp keep null on both ends and are
     never another row's next. Repeated states are not merged.
     """
-    rows = (state.filter(F.col("property") == F.lit(property_name))
-                 .select("machine_id", "value", "timestamp", "offset"))
+    rows = one_per_offset(state.filter(F.col("property") == F.lit(property_name))
+                          .select("machine_id", "value", "timestamp", "offset"))
     timed = rows.filter(F.col("timestamp").isNotNull())
-    # Copies share (timestamp, offset), so the scan drops them where they sort together.
     nexted = scan.next_row(timed, ["machine_id"], ["timestamp", "offset"], ["timestamp"],
-                           scan_width_ms, out="_next", drop_copies=True)
+                           scan_width_ms, out="_next")
     with_next = nexted.select(
         "machine_id", "value",
         millis_to_instant("timestamp").alias("timestamp"),
         millis_to_instant(F.col("_next")["timestamp"]).alias("next_timestamp"),
         "offset")
-    untimed = one_per_offset(rows.filter(F.col("timestamp").isNull())).select(
+    untimed = rows.filter(F.col("timestamp").isNull()).select(
         "machine_id", "value",
         F.lit(None).cast("timestamp").alias("timestamp"),
         F.lit(None).cast("timestamp").alias("next_timestamp"),
@@ -114,11 +115,10 @@ def recent_activity(intervals: DataFrame, k: int = 9) -> DataFrame:
 
 
 def usable_readings(values: DataFrame) -> DataFrame:
-    """Readings that carry a value: not null and not exactly ``UNAVAILABLE``, with
-    the reading time cut to the whole second (``_t_ms``). Copies of a delivery
-    are still present; :func:`tag_readings` drops them during its scan."""
-    return (values.filter(is_usable_reading("value"))
-            .select("machine_id", "property", "value", "timestamp", "offset")
+    """Readings that carry a value: not null and not exactly ``UNAVAILABLE``, one
+    per offset, with the reading time cut to the whole second (``_t_ms``)."""
+    return (one_per_offset(values.filter(is_usable_reading("value"))
+                           .select("machine_id", "property", "value", "timestamp", "offset"))
             .withColumn("_t_ms", truncated_second_millis("timestamp")))
 
 
@@ -165,9 +165,8 @@ def tag_readings(readings: DataFrame, intervals: DataFrame, as_of: dt.datetime |
         F.lit(None).cast(marker_type(marks, extra)).alias("_mark"),
         "property", "value", "_t_ms", "offset")
     both = mark_rows.unionByName(probe_rows)
-    # A reading's copies are equal on every order column, so the scan keeps one.
     tagged = scan.last_marker(both, ["machine_id"], ["_ord_t", "_ord_kind", "_ord_tie", "_ord_id"],
-                              "_mark", scan_width_ms, out="_in", drop_copies=True)
+                              "_mark", scan_width_ms, out="_in")
     probes = tagged.filter(F.col("_ord_kind") == F.lit(1))
     inside = (F.col("_in").isNotNull() & (F.col("_in")["_start_ms"] <= F.col("_t_ms"))
               & (F.col("_t_ms") < F.col("_in")["_end_ms"]))
@@ -239,9 +238,10 @@ def interval_reading_stats(tagged: DataFrame) -> DataFrame:
 
 
 def part_count_rows(state: DataFrame) -> DataFrame:
-    """Usable part-counter rows; copies of a delivery are still present."""
-    return (state.filter((F.col("property") == F.lit(PART_COUNT)) & is_usable_reading("value"))
-                 .select("machine_id", "value", "timestamp", "offset"))
+    """Usable part-counter rows, one per offset."""
+    return one_per_offset(
+        state.filter((F.col("property") == F.lit(PART_COUNT)) & is_usable_reading("value"))
+             .select("machine_id", "value", "timestamp", "offset"))
 
 
 def first_sightings(state: DataFrame) -> DataFrame:
@@ -253,13 +253,11 @@ def first_sightings(state: DataFrame) -> DataFrame:
     """
     rows = part_count_rows(state)
     firsts = rows.groupBy("machine_id", "value").agg(F.min("timestamp").alias("timestamp"))
-    # Copies do not change a minimum; they are dropped from the few survivors, whose
-    # rows are already partitioned by the join keys, so no extra shuffle is needed.
     timed = rows.join(firsts.filter(F.col("timestamp").isNotNull()),
-                      ["machine_id", "value", "timestamp"], "left_semi").distinct()
-    never_timed = one_per_offset(rows.filter(F.col("timestamp").isNull()).join(
+                      ["machine_id", "value", "timestamp"], "left_semi")
+    never_timed = rows.filter(F.col("timestamp").isNull()).join(
         firsts.filter(F.col("timestamp").isNull()).select("machine_id", "value"),
-        ["machine_id", "value"], "left_semi"))
+        ["machine_id", "value"], "left_semi")
     return timed.unionByName(never_timed).select("machine_id", "value", "timestamp", "offset")
 
 
@@ -385,13 +383,13 @@ def parts_per_day(sightings: DataFrame) -> DataFrame:
 
 def counter_resets(state: DataFrame, scan_width_ms: int = TELEMETRY_SCAN_MS) -> DataFrame:
     """Counter readings lower than the machine's reading just before them."""
-    rows = (state.filter(F.col("property") == F.lit(PART_COUNT))
-                 .select("machine_id", "value", "timestamp", "offset"))
+    rows = one_per_offset(state.filter(F.col("property") == F.lit(PART_COUNT))
+                          .select("machine_id", "value", "timestamp", "offset"))
     nums = (rows.filter(F.col("timestamp").isNotNull())
                 .withColumn("_n", counter_value("value"))
                 .filter(F.col("_n").isNotNull()))
     prev = scan.previous_row(nums, ["machine_id"], ["timestamp", "offset"], ["_n"],
-                             scan_width_ms, out="_prev", drop_copies=True)
+                             scan_width_ms, out="_prev")
     return (prev.filter(F.col("_n") < F.col("_prev")["_n"])
             .select("machine_id", "offset", millis_to_instant("timestamp").alias("timestamp"),
                     F.col("_n").alias("value"), F.col("_prev")["_n"].alias("prev_value")))
@@ -438,9 +436,10 @@ def late_rows(df: DataFrame, table_name: str,
     A running maximum of the timestamp in offset (arrival) order, excluding the
     row itself, is the latest time seen before it; the row is late by the gap.
     """
-    rows = df.filter(F.col("timestamp").isNotNull()).select("machine_id", "timestamp", "offset")
+    rows = one_per_offset(df.filter(F.col("timestamp").isNotNull())
+                          .select("machine_id", "timestamp", "offset"))
     seen = scan.running_max(rows, ["machine_id"], ["offset"], "timestamp", scan_width,
-                            out="_seen", inclusive=False, drop_copies=True)
+                            out="_seen", inclusive=False)
     return (seen.filter(F.col("_seen") > F.col("timestamp"))
             .select(F.lit(table_name).alias("table_name"), "machine_id", "offset", "timestamp",
                     (F.col("_seen") - F.col("timestamp")).alias("lateness_ms")))
@@ -596,14 +595,14 @@ def reading_gaps(values: DataFrame, min_gap_seconds: float = 900,
     usable readings of one machine and property (device time order).
 
     Each usable reading with a time is paired with the previous one of its
-    machine and property by a bucketed scan; copies of a delivery are dropped in
-    the scan. ``gap_start`` and ``gap_end`` are the two readings' times and
+    machine and property by a bucketed scan, after copies of a delivery are
+    collapsed. ``gap_start`` and ``gap_end`` are the two readings' times and
     ``offset`` is the reading that ends the gap.
     """
-    rows = (values.filter(is_usable_reading("value") & F.col("timestamp").isNotNull())
-            .select("machine_id", "property", "timestamp", "offset"))
+    rows = one_per_offset(values.filter(is_usable_reading("value") & F.col("timestamp").isNotNull())
+                          .select("machine_id", "property", "timestamp", "offset"))
     prev = scan.previous_row(rows, ["machine_id", "property"], ["timestamp", "offset"],
-                             ["timestamp"], scan_width_ms, out="_prev", drop_copies=True)
+                             ["timestamp"], scan_width_ms, out="_prev")
     gap = F.col("timestamp") - F.col("_prev")["timestamp"]
     return (prev.filter(gap > F.lit(int(min_gap_seconds * 1000)))
             .select("machine_id", "property",
