@@ -105,3 +105,17 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of Parquet tables, with its declared schema."""
     return read_path(spark, table_path(tables_dir, name), name)
+
+
+def read_jdbc(spark: SparkSession, url: str, name: str, partition_column: str,
+              lower_bound: int, upper_bound: int, num_partitions: int,
+              properties: dict[str, str] | None = None, table: str | None = None) -> DataFrame:
+    """Read table ``name`` from a database over JDBC in ``num_partitions`` parallel
+    range queries on ``partition_column`` (for example ``offset`` or ``id``), and
+    project it to the declared schema. Filters and column selections applied to
+    the result are pushed into the database queries by Spark.
+    """
+    df = spark.read.jdbc(url, table or name, column=partition_column, lowerBound=lower_bound,
+                         upperBound=upper_bound, numPartitions=num_partitions,
+                         properties=properties or {})
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])

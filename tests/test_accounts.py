@@ -95,3 +95,15 @@ def test_register_users_examples_and_rerun(spark):
     grown = users.unionByName(accounts.accepted_accounts(result))
     again = {r.request_id: r.status for r in accounts.register_users(signups, grown).collect()}
     assert again[1] == "exists"
+
+
+def test_register_and_append_turns_accepted_into_exists(spark, sf0001):
+    import tempfile
+
+    target = f"{tempfile.mkdtemp(prefix='users-')}/users"
+    first = {r.request_id: r.status for r in jobs.register_and_append(spark, sf0001, target).collect()}
+    second = {r.request_id: r.status for r in jobs.register_and_append(spark, sf0001, target).collect()}
+    accepted = [k for k, v in first.items() if v == "accepted"]
+    assert accepted and all(second[k] == "exists" for k in accepted)
+    stored = spark.read.parquet(target)
+    assert stored.count() == stored.select("id").distinct().count()
