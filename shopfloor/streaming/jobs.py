@@ -136,9 +136,8 @@ def _machine_job(spark: SparkSession, feeds: dict[str, str], workspace: str, nam
     return _start(stream, handle, workspace, available_now, view.current)
 
 
-def stream_execution_intervals(spark: SparkSession, feeds: dict[str, str], workspace: str,
-                               available_now: bool = True, files_per_batch: int = 1):
-    """Execution intervals kept current as state rows stream in, upserted by offset.
+class _IntervalUpkeep:
+    """Execution intervals kept current under a workspace, upserted by offset.
 
     A micro-batch can only change the intervals of its own rows and of the row
     just before each machine's earliest new row. So per machine it recomputes
@@ -147,13 +146,17 @@ def stream_execution_intervals(spark: SparkSession, feeds: dict[str, str], works
     earlier one. The work per batch follows how late the rows are, not how long
     the machine's history is.
     """
-    store = EpochTable(spark, f"{workspace}/rows/machine_state", SCHEMAS["machine_state"])
-    schema = telemetry.execution_intervals(_empty(spark, "machine_state")).schema
-    view = KeyedView(spark, f"{workspace}/result", schema)
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        store.write(batch.filter(F.col("property") == F.lit(telemetry.EXECUTION)), epoch_id)
-        stored = store.read().filter(F.col(EPOCH) <= F.lit(epoch_id))
+    def __init__(self, spark: SparkSession, workspace: str):
+        self.store = EpochTable(spark, f"{workspace}/rows/machine_state", SCHEMAS["machine_state"])
+        self.schema = telemetry.execution_intervals(_empty(spark, "machine_state")).schema
+        self.view = KeyedView(spark, f"{workspace}/intervals", self.schema)
+
+    def update(self, batch: DataFrame, epoch_id: int) -> DataFrame:
+        """Store the batch's state rows and return the intervals it changed (the
+        caller unpersists the returned frame)."""
+        self.store.write(batch.filter(F.col("property") == F.lit(telemetry.EXECUTION)), epoch_id)
+        stored = self.store.read().filter(F.col(EPOCH) <= F.lit(epoch_id))
         new = stored.filter(F.col(EPOCH) == F.lit(epoch_id))
         first_new = (new.filter(F.col("timestamp").isNotNull()).groupBy("machine_id")
                      .agg(F.min("timestamp").alias("_first_new")))
@@ -165,22 +168,56 @@ def stream_execution_intervals(spark: SparkSession, feeds: dict[str, str], works
         affected = (stored.drop(EPOCH).join(start, "machine_id")
                     .filter(F.col("timestamp") >= F.col("_from")).drop("_from"))
         untimed = new.filter(F.col("timestamp").isNull()).drop(EPOCH)
-        rows = (telemetry.execution_intervals(affected.unionByName(untimed))
-                .withColumn(GROUP, F.col("offset").cast("string")))
-        view.replace(epoch_id, rows, rows.select(GROUP))
+        changed = telemetry.execution_intervals(affected.unionByName(untimed)).persist()
+        rows = changed.withColumn(GROUP, F.col("offset").cast("string"))
+        self.view.replace(epoch_id, rows, rows.select(GROUP))
+        return changed
+
+
+def stream_execution_intervals(spark: SparkSession, feeds: dict[str, str], workspace: str,
+                               available_now: bool = True, files_per_batch: int = 1):
+    """Execution intervals kept current as state rows stream in, upserted by offset;
+    see :class:`_IntervalUpkeep` for how little each micro-batch recomputes."""
+    upkeep = _IntervalUpkeep(spark, workspace)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        upkeep.update(batch, epoch_id).unpersist()
 
     stream = table_feed(spark, feeds["machine_state"], "machine_state", files_per_batch)
-    return _start(stream, handle, workspace, available_now, view.current)
+    return _start(stream, handle, workspace, available_now, upkeep.view.current)
 
 
 def stream_recent_activity(spark: SparkSession, feeds: dict[str, str], workspace: str,
                            period: ReportPeriod = PLANT_PERIOD, available_now: bool = True,
                            files_per_batch: int = 1):
-    """Each machine's latest ACTIVE intervals kept current as state rows stream in."""
-    return _machine_job(
-        spark, feeds, workspace, ["machine_state"],
-        lambda t: telemetry.recent_activity(t["intervals"], period.recent_intervals),
-        available_now, files_per_batch, with_intervals=True)
+    """Each machine's latest ACTIVE intervals kept current as state rows stream in.
+
+    Intervals are never removed, only added or shortened, so an interval that has
+    left a machine's top ranks never returns. Each micro-batch therefore ranks
+    only the machine's current top rows, updated with the intervals the batch
+    changed, instead of its whole history, and replaces the machine's rows.
+    """
+    k = period.recent_intervals
+    upkeep = _IntervalUpkeep(spark, workspace)
+    schema = telemetry.recent_activity(upkeep.view.current(), k).schema
+    view = KeyedView(spark, f"{workspace}/result", schema)
+    interval_cols = [f.name for f in upkeep.schema.fields]
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        changed = upkeep.update(batch, epoch_id)
+        try:
+            touched = changed.select("machine_id").distinct()
+            current = (view.current().join(touched, "machine_id", "left_semi")
+                       .select(*interval_cols)
+                       .join(changed.select("offset"), "offset", "left_anti"))
+            candidates = current.unionByName(changed.select(*interval_cols))
+            rows = telemetry.recent_activity(candidates, k).withColumn(GROUP, F.col("machine_id"))
+            view.replace(epoch_id, rows, touched.select(F.col("machine_id").alias(GROUP)))
+        finally:
+            changed.unpersist()
+
+    stream = table_feed(spark, feeds["machine_state"], "machine_state", files_per_batch)
+    return _start(stream, handle, workspace, available_now, view.current)
 
 
 def stream_recent_data(spark: SparkSession, feeds: dict[str, str], workspace: str,
