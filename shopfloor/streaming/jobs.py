@@ -234,11 +234,53 @@ def stream_recent_data(spark: SparkSession, feeds: dict[str, str], workspace: st
 def stream_active_readings_all(spark: SparkSession, feeds: dict[str, str], workspace: str,
                                period: ReportPeriod = PLANT_PERIOD, available_now: bool = True,
                                files_per_batch: int = 1):
-    """Every usable reading tagged with its ACTIVE interval, kept current."""
-    return _machine_job(
-        spark, feeds, workspace, ["machine_state", "machine_values"],
-        lambda t: telemetry.active_readings_all(t["machine_values"], t["intervals"], period.as_of),
-        available_now, files_per_batch, with_intervals=True)
+    """Every usable reading tagged with its ACTIVE interval, kept current.
+
+    Intervals are kept by :class:`_IntervalUpkeep`. A micro-batch re-tags only
+    its new readings and, per machine whose intervals changed, the stored
+    readings from the earliest changed interval onward, against that machine's
+    intervals that end after the earliest reading re-tagged. Tags are upserted by
+    reading offset; a reading that no longer lies in an ACTIVE interval is
+    withdrawn.
+    """
+    upkeep = _IntervalUpkeep(spark, workspace)
+    readings = EpochTable(spark, f"{workspace}/rows/machine_values", SCHEMAS["machine_values"])
+    empty = _empty(spark, "machine_values")
+    schema = telemetry.active_readings_all(empty, upkeep.view.current(), period.as_of).schema
+    view = KeyedView(spark, f"{workspace}/result", schema)
+    names = ["machine_state", "machine_values"]
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        state = batch.filter(F.col(_TABLE) == F.lit("machine_state")).drop(_TABLE)
+        readings.write(batch.filter(F.col(_TABLE) == F.lit("machine_values")).drop(_TABLE), epoch_id)
+        changed = upkeep.update(state, epoch_id)
+        kept = [batch, changed]
+        try:
+            stored = readings.read().filter(F.col(EPOCH) <= F.lit(epoch_id))
+            fresh = stored.filter(F.col(EPOCH) == F.lit(epoch_id)).drop(EPOCH)
+            since = (changed.filter(F.col("timestamp").isNotNull()).groupBy("machine_id")
+                     .agg((F.min(F.unix_millis("timestamp")) - F.lit(1000)).alias("_since")))
+            shifted = (stored.drop(EPOCH).join(since, "machine_id")
+                       .filter(F.col("timestamp") >= F.col("_since")).drop("_since"))
+            retag = fresh.unionByName(shifted).distinct().persist()
+            kept.append(retag)
+            earliest = (retag.filter(F.col("timestamp").isNotNull()).groupBy("machine_id")
+                        .agg(F.min("timestamp").alias("_earliest")))
+            marks = (upkeep.view.current().join(earliest, "machine_id")
+                     .filter(F.col("next_timestamp").isNull()
+                             | (F.unix_millis("next_timestamp") > F.col("_earliest") - F.lit(1000)))
+                     .drop("_earliest"))
+            rows = (telemetry.active_readings_all(retag, marks, period.as_of)
+                    .withColumn(GROUP, F.col("offset").cast("string")))
+            view.replace(epoch_id, rows,
+                         retag.select(F.col("offset").cast("string").alias(GROUP)))
+        finally:
+            for df in reversed(kept):
+                df.unpersist()
+
+    stream = _tagged_feeds(spark, feeds, names, files_per_batch)
+    return _start(stream, handle, workspace, available_now, view.current)
 
 
 def stream_part_activity(spark: SparkSession, feeds: dict[str, str], workspace: str,
