@@ -206,13 +206,9 @@ def stream_recent_activity(spark: SparkSession, feeds: dict[str, str], workspace
     def handle(batch: DataFrame, epoch_id: int) -> None:
         changed = upkeep.update(batch, epoch_id)
         try:
-            touched = changed.select("machine_id").distinct()
-            current = (view.current().join(touched, "machine_id", "left_semi")
-                       .select(*interval_cols)
-                       .join(changed.select("offset"), "offset", "left_anti"))
-            candidates = current.unionByName(changed.select(*interval_cols))
-            rows = telemetry.recent_activity(candidates, k).withColumn(GROUP, F.col("machine_id"))
-            view.replace(epoch_id, rows, touched.select(F.col("machine_id").alias(GROUP)))
+            rows = _advance_top(view, changed, k, interval_cols).withColumn(GROUP, F.col("machine_id"))
+            touched = changed.select(F.col("machine_id").alias(GROUP)).distinct()
+            view.replace(epoch_id, rows, touched)
         finally:
             changed.unpersist()
 
@@ -220,15 +216,79 @@ def stream_recent_activity(spark: SparkSession, feeds: dict[str, str], workspace
     return _start(stream, handle, workspace, available_now, view.current)
 
 
+def _advance_top(view: KeyedView, changed: DataFrame, k: int, interval_cols: list[str]) -> DataFrame:
+    """Each changed machine's new top ``k`` ACTIVE intervals, from its current top
+    rows and the intervals the batch changed (intervals are only added or
+    shortened, so one that left the top never returns)."""
+    touched = changed.select("machine_id").distinct()
+    current = (view.current().join(touched, "machine_id", "left_semi")
+               .select(*interval_cols)
+               .join(changed.select("offset"), "offset", "left_anti"))
+    return telemetry.recent_activity(current.unionByName(changed.select(*interval_cols)), k)
+
+
 def stream_recent_data(spark: SparkSession, feeds: dict[str, str], workspace: str,
                        period: ReportPeriod = PLANT_PERIOD, available_now: bool = True,
                        files_per_batch: int = 1):
-    """Readings in each machine's latest ACTIVE intervals, kept current."""
-    return _machine_job(
-        spark, feeds, workspace, ["machine_state", "machine_values"],
-        lambda t: telemetry.recent_data(t["machine_values"], t["intervals"],
-                                        period.as_of, period.recent_data_intervals),
-        available_now, files_per_batch, with_intervals=True)
+    """Readings in each machine's latest ACTIVE intervals, kept current.
+
+    The top intervals are kept incrementally as in :func:`stream_recent_activity`.
+    Since they only move towards newer starts, a micro-batch re-tags its new
+    readings and, for machines whose top changed, the stored readings from the
+    earlier of the old and new oldest top start onward; readings that left the
+    top intervals are withdrawn. Tags are upserted by reading offset.
+    """
+    k = period.recent_data_intervals
+    upkeep = _IntervalUpkeep(spark, workspace)
+    readings = EpochTable(spark, f"{workspace}/rows/machine_values", SCHEMAS["machine_values"])
+    top_schema = telemetry.recent_activity(upkeep.view.current(), k).schema
+    tops = KeyedView(spark, f"{workspace}/top", top_schema)
+    interval_cols = [f.name for f in upkeep.schema.fields]
+    empty = _empty(spark, "machine_values")
+    schema = telemetry.recent_data(empty, upkeep.view.current(), period.as_of, k).schema
+    view = KeyedView(spark, f"{workspace}/result", schema)
+    names = ["machine_state", "machine_values"]
+
+    def oldest_start(df: DataFrame, name: str) -> DataFrame:
+        return (df.filter(F.col("timestamp").isNotNull()).groupBy("machine_id")
+                .agg(F.min(F.unix_millis("timestamp")).alias(name)))
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        state = batch.filter(F.col(_TABLE) == F.lit("machine_state")).drop(_TABLE)
+        readings.write(batch.filter(F.col(_TABLE) == F.lit("machine_values")).drop(_TABLE), epoch_id)
+        changed = upkeep.update(state, epoch_id)
+        kept = [batch, changed]
+        try:
+            before = tops.current()
+            new_top = _advance_top(tops, changed, k, interval_cols).persist()
+            kept.append(new_top)
+            moved = changed.select("machine_id").distinct()
+            tops.replace(epoch_id, new_top.withColumn(GROUP, F.col("machine_id")),
+                         moved.select(F.col("machine_id").alias(GROUP)))
+            since = (oldest_start(before.join(moved, "machine_id", "left_semi"), "_old")
+                     .join(oldest_start(new_top, "_new"), "machine_id", "full")
+                     .select("machine_id", (F.least("_old", "_new") - F.lit(1000)).alias("_since")))
+            stored = readings.read().filter(F.col(EPOCH) <= F.lit(epoch_id))
+            fresh = stored.filter(F.col(EPOCH) == F.lit(epoch_id)).drop(EPOCH)
+            shifted = (stored.drop(EPOCH).join(since, "machine_id")
+                       .filter(F.col("timestamp") >= F.col("_since")).drop("_since"))
+            retag = fresh.unionByName(shifted).distinct().persist()
+            kept.append(retag)
+            marks = (tops.current().join(retag.select("machine_id").distinct(), "machine_id",
+                                         "left_semi"))
+            tagged = telemetry.tag_readings(telemetry.usable_readings(retag), marks, period.as_of,
+                                            extra=["r"])
+            rows = (tagged.filter(F.col("interval_offset").isNotNull())
+                    .select(*[f.name for f in schema.fields])
+                    .withColumn(GROUP, F.col("offset").cast("string")))
+            view.replace(epoch_id, rows, retag.select(F.col("offset").cast("string").alias(GROUP)))
+        finally:
+            for df in reversed(kept):
+                df.unpersist()
+
+    stream = _tagged_feeds(spark, feeds, names, files_per_batch)
+    return _start(stream, handle, workspace, available_now, view.current)
 
 
 def stream_active_readings_all(spark: SparkSession, feeds: dict[str, str], workspace: str,
