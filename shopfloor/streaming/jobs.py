@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopfloor.functions.temporal import instant_micros
 from shopfloor.plans import accounts, telemetry, timeclock
 from shopfloor.plans.period import PLANT_PERIOD, ReportPeriod
-from shopfloor.sources.tables import SCHEMAS, read_table
+from shopfloor.sources.tables import SCHEMAS
 from shopfloor.streaming.store import EPOCH, GROUP, EpochTable, KeyedView
 
 _TABLE = "_table"
@@ -572,7 +572,3 @@ def stream_register_users(spark: SparkSession, feeds: dict[str, str], workspace:
 def appended_accounts(spark: SparkSession, workspace: str) -> DataFrame:
     """The accounts a registration stream has appended so far."""
     return EpochTable(spark, f"{workspace}/accounts", SCHEMAS["users"]).read().drop(EPOCH)
-
-
-def stored_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "users")
