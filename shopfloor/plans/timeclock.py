@@ -53,7 +53,7 @@ def _length_us(as_of: dt.datetime | str) -> Column:
 
 
 def number_shifts(punches: DataFrame, gap_hours: float = 4,
-                  scan_width_us: int = PUNCH_SCAN_US) -> DataFrame:
+                  scan_width_us: int = PUNCH_SCAN_US, carry: DataFrame | None = None) -> DataFrame:
     """Group each employee's punches into numbered shifts.
 
     Per employee, in (date_start, id) order, a punch opens the next shift when it
@@ -63,6 +63,11 @@ def number_shifts(punches: DataFrame, gap_hours: float = 4,
     employee with a very long history is still split over many tasks. Punches
     without an employee get a null ``shift_num``. ``date`` is the UTC date of
     the start.
+
+    ``carry`` continues a numbering: for each employee it gives ``reach`` (the
+    latest end, in epoch microseconds, of the punches before these) and
+    ``shift_num`` (the number of the last of them), so only the later punches of
+    an employee need to be numbered again.
     """
     gap_us = int(gap_hours * HOUR_US)
     base = punches.select("id", "employee_id", "date_start", "date_stop")
@@ -71,13 +76,20 @@ def number_shifts(punches: DataFrame, gap_hours: float = 4,
              .withColumn("_reach", F.unix_micros(F.coalesce("date_stop", "date_start"))))
     reach = scan.running_max(named, ["employee_id"], ["_s", "id"], "_reach", scan_width_us,
                              out="_prior", inclusive=False)
+    start_num = F.lit(1)
+    if carry is not None:
+        reach = reach.join(carry.select("employee_id", F.col("reach").alias("_carry_reach"),
+                                        F.col("shift_num").alias("_carry_num")),
+                           "employee_id", "left")
+        reach = reach.withColumn("_prior", F.greatest("_prior", "_carry_reach"))
+        start_num = F.coalesce(F.col("_carry_num"), F.lit(1))
     flagged = reach.withColumn(
         "_break", F.when(F.col("_prior").isNotNull()
                          & (F.col("_s") - F.col("_prior") > F.lit(gap_us)), 1).otherwise(0))
     numbered = scan.running_sum(flagged, ["employee_id"], ["_s", "id"], "_break", scan_width_us,
                                 out="_breaks")
     named_out = numbered.select("id", "employee_id", "date_start", "date_stop",
-                                (F.col("_breaks") + 1).cast("long").alias("shift_num"))
+                                (F.col("_breaks") + start_num).cast("long").alias("shift_num"))
     unnamed = base.filter(F.col("employee_id").isNull()).withColumn(
         "shift_num", F.lit(None).cast("long"))
     return (named_out.unionByName(unnamed)

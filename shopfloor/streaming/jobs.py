@@ -471,10 +471,52 @@ def _punch_job(spark: SparkSession, feeds: dict[str, str], workspace: str,
 def stream_number_shifts(spark: SparkSession, feeds: dict[str, str], workspace: str,
                          period: ReportPeriod = PLANT_PERIOD, available_now: bool = True,
                          files_per_batch: int = 1):
-    """Numbered shifts kept current; a late punch renumbers its employee's shifts."""
-    return _punch_job(spark, feeds, workspace,
-                      lambda p: timeclock.number_shifts(p, period.shift_gap_hours),
-                      True, available_now, files_per_batch)
+    """Numbered shifts kept current, upserted by punch id.
+
+    A punch that arrives (or changes) can only renumber its employee's punches
+    that start at or after it. Each micro-batch therefore finds, per employee,
+    the earliest start among the batch's punches and their previous copies,
+    carries in the latest end and the last shift number of the punches before
+    it, and numbers only the punches from there on.
+    """
+    store = _punch_store(spark, workspace)
+    schema = timeclock.number_shifts(_empty(spark, "timeclock_shifts")).schema
+    view = KeyedView(spark, f"{workspace}/result", schema)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        kept = [batch]
+        try:
+            previous = _current_punches(store).join(batch.select("id").distinct(), "id", "left_semi")
+            store.write(batch.withColumn(_SEQ, F.monotonically_increasing_id()), epoch_id)
+            punches = _current_punches(store).persist()
+            kept.append(punches)
+            moved = batch.select("employee_id", "date_start").unionByName(
+                previous.select("employee_id", "date_start"))
+            since = (moved.filter(F.col("employee_id").isNotNull()).groupBy("employee_id")
+                     .agg(F.min("date_start").alias("_since")))
+            mine = punches.join(since, "employee_id")
+            earlier = mine.filter(F.col("date_start") < F.col("_since"))
+            numbered_before = view.current().join(earlier.select("id"), "id", "left_semi")
+            carry = (earlier.groupBy("employee_id")
+                     .agg(F.max(F.unix_micros(F.coalesce("date_stop", "date_start"))).alias("reach"))
+                     .join(numbered_before.groupBy("employee_id")
+                           .agg(F.max("shift_num").alias("shift_num")), "employee_id", "left"))
+            later = mine.filter(F.col("date_start") >= F.col("_since")).drop("_since")
+            unnamed = batch.filter(F.col("employee_id").isNull()).select(
+                *[F.col(c) for c in ("id", "employee_id", "date_start", "date_stop")])
+            unnamed = unnamed.join(punches.filter(F.col("employee_id").isNull()).select("id"),
+                                   "id", "left_semi")
+            rows = (timeclock.number_shifts(later.unionByName(unnamed), period.shift_gap_hours,
+                                            carry=carry)
+                    .withColumn(GROUP, F.col("id").cast("string")))
+            view.replace(epoch_id, rows, rows.select(GROUP))
+        finally:
+            for df in reversed(kept):
+                df.unpersist()
+
+    stream = table_feed(spark, feeds["timeclock_shifts"], "timeclock_shifts", files_per_batch)
+    return _start(stream, handle, workspace, available_now, view.current)
 
 
 def stream_shift_segments(spark: SparkSession, feeds: dict[str, str], workspace: str,
