@@ -468,10 +468,8 @@ def _punch_job(spark: SparkSession, feeds: dict[str, str], workspace: str,
     return _start(stream, handle, workspace, available_now, view.current)
 
 
-def stream_number_shifts(spark: SparkSession, feeds: dict[str, str], workspace: str,
-                         period: ReportPeriod = PLANT_PERIOD, available_now: bool = True,
-                         files_per_batch: int = 1):
-    """Numbered shifts kept current, upserted by punch id.
+class _ShiftUpkeep:
+    """Numbered punches kept current under a workspace, upserted by punch id.
 
     A punch that arrives (or changes) can only renumber its employee's punches
     that start at or after it. Each micro-batch therefore finds, per employee,
@@ -479,55 +477,91 @@ def stream_number_shifts(spark: SparkSession, feeds: dict[str, str], workspace:
     carries in the latest end and the last shift number of the punches before
     it, and numbers only the punches from there on.
     """
-    store = _punch_store(spark, workspace)
-    schema = timeclock.number_shifts(_empty(spark, "timeclock_shifts")).schema
-    view = KeyedView(spark, f"{workspace}/result", schema)
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        kept = [batch]
+    def __init__(self, spark: SparkSession, workspace: str, gap_hours: float):
+        self.store = _punch_store(spark, workspace)
+        self.schema = timeclock.number_shifts(_empty(spark, "timeclock_shifts")).schema
+        self.view = KeyedView(spark, f"{workspace}/numbered", self.schema)
+        self.gap_hours = gap_hours
+
+    def update(self, batch: DataFrame, epoch_id: int) -> DataFrame:
+        """Store and number the batch; return the employees whose numbering was
+        redone (``employee_id``, null for punches without one), persisted."""
+        previous = _current_punches(self.store).join(batch.select("id").distinct(), "id",
+                                                     "left_semi")
+        self.store.write(batch.withColumn(_SEQ, F.monotonically_increasing_id()), epoch_id)
+        punches = _current_punches(self.store).persist()
         try:
-            previous = _current_punches(store).join(batch.select("id").distinct(), "id", "left_semi")
-            store.write(batch.withColumn(_SEQ, F.monotonically_increasing_id()), epoch_id)
-            punches = _current_punches(store).persist()
-            kept.append(punches)
             moved = batch.select("employee_id", "date_start").unionByName(
-                previous.select("employee_id", "date_start"))
+                previous.select("employee_id", "date_start")).persist()
             since = (moved.filter(F.col("employee_id").isNotNull()).groupBy("employee_id")
                      .agg(F.min("date_start").alias("_since")))
             mine = punches.join(since, "employee_id")
             earlier = mine.filter(F.col("date_start") < F.col("_since"))
-            numbered_before = view.current().join(earlier.select("id"), "id", "left_semi")
+            numbered_before = self.view.current().join(earlier.select("id"), "id", "left_semi")
             carry = (earlier.groupBy("employee_id")
                      .agg(F.max(F.unix_micros(F.coalesce("date_stop", "date_start"))).alias("reach"))
                      .join(numbered_before.groupBy("employee_id")
                            .agg(F.max("shift_num").alias("shift_num")), "employee_id", "left"))
             later = mine.filter(F.col("date_start") >= F.col("_since")).drop("_since")
-            unnamed = batch.filter(F.col("employee_id").isNull()).select(
-                *[F.col(c) for c in ("id", "employee_id", "date_start", "date_stop")])
-            unnamed = unnamed.join(punches.filter(F.col("employee_id").isNull()).select("id"),
-                                   "id", "left_semi")
-            rows = (timeclock.number_shifts(later.unionByName(unnamed), period.shift_gap_hours,
-                                            carry=carry)
+            unnamed = (batch.filter(F.col("employee_id").isNull())
+                       .select("id", "employee_id", "date_start", "date_stop")
+                       .join(punches.filter(F.col("employee_id").isNull()).select("id"), "id",
+                             "left_semi"))
+            rows = (timeclock.number_shifts(later.unionByName(unnamed), self.gap_hours, carry=carry)
                     .withColumn(GROUP, F.col("id").cast("string")))
-            view.replace(epoch_id, rows, rows.select(GROUP))
+            self.view.replace(epoch_id, rows, rows.select(GROUP))
+            return moved.select("employee_id").distinct()
         finally:
-            for df in reversed(kept):
-                df.unpersist()
+            punches.unpersist()
+
+
+def stream_number_shifts(spark: SparkSession, feeds: dict[str, str], workspace: str,
+                         period: ReportPeriod = PLANT_PERIOD, available_now: bool = True,
+                         files_per_batch: int = 1):
+    """Numbered shifts kept current, upserted by punch id; see :class:`_ShiftUpkeep`
+    for how little each micro-batch renumbers."""
+    upkeep = _ShiftUpkeep(spark, workspace, period.shift_gap_hours)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            upkeep.update(batch, epoch_id)
+        finally:
+            batch.unpersist()
 
     stream = table_feed(spark, feeds["timeclock_shifts"], "timeclock_shifts", files_per_batch)
-    return _start(stream, handle, workspace, available_now, view.current)
+    return _start(stream, handle, workspace, available_now, upkeep.view.current)
 
 
 def stream_shift_segments(spark: SparkSession, feeds: dict[str, str], workspace: str,
                           period: ReportPeriod = PLANT_PERIOD, available_now: bool = True,
                           files_per_batch: int = 1):
-    """Trailing-day shift segments kept current as punches arrive and close."""
-    return _punch_job(
-        spark, feeds, workspace,
-        lambda p: timeclock.shift_segments(timeclock.number_shifts(p, period.shift_gap_hours),
-                                           max_ts=period.end),
-        True, available_now, files_per_batch)
+    """Trailing-day shift segments kept current as punches arrive and close.
+
+    Numbering is kept by :class:`_ShiftUpkeep`; each micro-batch rebuilds the
+    trailing-day rows of the employees it renumbered, from their numbered punches.
+    """
+    upkeep = _ShiftUpkeep(spark, workspace, period.shift_gap_hours)
+    schema = timeclock.shift_segments(upkeep.view.current(), max_ts=period.end).schema
+    view = KeyedView(spark, f"{workspace}/result", schema)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        touched = None
+        try:
+            touched = upkeep.update(batch, epoch_id).filter(F.col("employee_id").isNotNull()).persist()
+            numbered = upkeep.view.current().join(touched, "employee_id", "left_semi")
+            rows = (timeclock.shift_segments(numbered, max_ts=period.end)
+                    .withColumn(GROUP, F.col("employee_id").cast("string")))
+            view.replace(epoch_id, rows, touched.select(F.col("employee_id").cast("string").alias(GROUP)))
+        finally:
+            if touched is not None:
+                touched.unpersist()
+            batch.unpersist()
+
+    stream = table_feed(spark, feeds["timeclock_shifts"], "timeclock_shifts", files_per_batch)
+    return _start(stream, handle, workspace, available_now, view.current)
 
 
 def stream_shift_occupancy(spark: SparkSession, feeds: dict[str, str], workspace: str,
