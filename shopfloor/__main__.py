@@ -11,6 +11,7 @@ Reports are written as JSON Lines with null fields kept, or as Parquet.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -80,6 +81,10 @@ def main(argv: list[str] | None = None) -> int:
             write_table(df, args.out)
         return 0
     feeds = dict(item.split("=", 1) for item in args.feed)
+    for table, folder in feeds.items():
+        if os.path.isfile(folder):
+            parser.error(f"feed {table}={folder} is a file; a feed is a folder that new "
+                         "Parquet files arrive in")
     available_now = not args.continuous
     if args.name in ACCOUNT_STREAMS:
         if not args.users_tables:
