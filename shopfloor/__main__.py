@@ -72,6 +72,15 @@ def main(argv: list[str] | None = None) -> int:
         for name in sorted(REPORTS) + sorted(STREAMS) + sorted(ACCOUNT_STREAMS):
             print(name)
         return 0
+    feeds = {}
+    if args.command == "stream":
+        feeds = dict(item.split("=", 1) for item in args.feed)
+        for table, folder in feeds.items():
+            if os.path.isfile(folder):
+                parser.error(f"feed {table}={folder} is a file; a feed is a folder that new "
+                             "Parquet files arrive in")
+        if args.name in ACCOUNT_STREAMS and not args.users_tables:
+            parser.error("account streams need --users-tables")
     spark = _session(args.master)
     if args.command == "run":
         df = REPORTS[args.name](spark, args.tables)
@@ -80,15 +89,8 @@ def main(argv: list[str] | None = None) -> int:
         else:
             write_table(df, args.out)
         return 0
-    feeds = dict(item.split("=", 1) for item in args.feed)
-    for table, folder in feeds.items():
-        if os.path.isfile(folder):
-            parser.error(f"feed {table}={folder} is a file; a feed is a folder that new "
-                         "Parquet files arrive in")
     available_now = not args.continuous
     if args.name in ACCOUNT_STREAMS:
-        if not args.users_tables:
-            parser.error("account streams need --users-tables")
         users = read_table(spark, args.users_tables, "users")
         outcome = ACCOUNT_STREAMS[args.name](spark, feeds, args.workspace, users,
                                              available_now=available_now)
