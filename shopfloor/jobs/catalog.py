@@ -46,6 +46,7 @@ REPORTS: dict[str, Job] = {
     "invalid_punches": timeclock.invalid_punches,
     "overlapping_punches": timeclock.overlapping_punches,
     "employee_daily_hours": timeclock.employee_daily_hours,
+    "shift_lengths": timeclock.shift_lengths,
     "check_keys": accounts.check_keys,
     "key_check_outcomes_daily": accounts.key_check_outcomes_daily,
     "resolve_users": accounts.resolve_users,

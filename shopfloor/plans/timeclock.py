@@ -337,3 +337,29 @@ def employee_daily_hours(punches: DataFrame, zone: str = "America/New_York",
             .groupBy("employee_id", "day")
             .agg((F.sum("_us") / F.lit(float(HOUR_US))).alias("hours"),
                  F.count(F.lit(1)).alias("punches")))
+
+
+def shift_lengths(numbered: DataFrame, zone: str = "America/New_York") -> DataFrame:
+    """Length of every numbered shift, for overtime and double-shift reporting.
+
+    One row per employee and shift: ``day`` is the local date of its first
+    clock-in, ``punches`` its punches, ``open_punches`` those still clocked in,
+    ``clocked_hours`` the summed length of its closed punches with a positive
+    length, and ``span_hours`` the time from the first clock-in to the last
+    clock-out (null while a punch is open).
+    """
+    named = numbered.filter(F.col("employee_id").isNotNull())
+    length = F.unix_micros("date_stop") - F.unix_micros("date_start")
+    closed = F.when(F.col("date_stop").isNotNull() & (length > 0), length)
+    grouped = named.groupBy("employee_id", "shift_num").agg(
+        F.min("date_start").alias("first_start"),
+        F.count(F.lit(1)).alias("punches"),
+        F.count_if(F.col("date_stop").isNull()).alias("open_punches"),
+        F.max("date_stop").alias("_last_stop"),
+        (F.coalesce(F.sum(closed), F.lit(0)) / F.lit(float(HOUR_US))).alias("clocked_hours"))
+    last_stop = F.when(F.col("open_punches") == 0, F.col("_last_stop"))
+    return grouped.select(
+        "employee_id", "shift_num", local_date("first_start", zone).alias("day"), "punches",
+        "open_punches", "first_start", last_stop.alias("last_stop"), "clocked_hours",
+        ((F.unix_micros(last_stop) - F.unix_micros("first_start")) / F.lit(float(HOUR_US)))
+        .alias("span_hours"))
