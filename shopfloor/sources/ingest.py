@@ -11,14 +11,15 @@ id (the later batch wins; within one batch the row read later wins). A load
 writes only rows that differ from the current copy, so a rerun writes nothing.
 No stored file is ever rewritten, which keeps a very large table append-only.
 
-Rows that lack a required column go to a quarantine folder, overwritten per
-source so that a rerun does not repeat them.
+Rows that lack a required column go to a quarantine folder, one sub-folder per
+load (``source=<input name>/load=<id>``); nothing stored is ever deleted.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +50,12 @@ def _split_required(df: DataFrame, required: list[str]) -> tuple[DataFrame, Data
 
 
 def _quarantine(bad: DataFrame, quarantine_path: str, source: str) -> int:
-    """Overwrite this source's quarantine partition with its rejected rows."""
+    """Write this load's rejected rows to a new quarantine sub-folder."""
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", source.rstrip("/").split("/")[-1]) or "source"
-    bad = bad.withColumn("source", F.lit(tag))
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source").parquet(quarantine_path))
-    written = f"{quarantine_path}/source={tag}"
+    written = f"{quarantine_path}/source={tag}/load={uuid.uuid4().hex}"
+    bad.write.mode("errorifexists").parquet(written)
     spark = bad.sparkSession
-    return spark.read.parquet(written).count() if path_exists(spark, written) else 0
+    return spark.read.schema(bad.schema).parquet(written).count() if path_exists(spark, written) else 0
 
 
 def read_telemetry_table(spark: SparkSession, table_path: str, name: str = "machine_state") -> DataFrame:
@@ -143,7 +142,7 @@ def ingest_punches(spark: SparkSession, source_path: str, table_path: str,
     try:
         written = out.count()
         if written or not batches:
-            out.write.mode("overwrite").parquet(f"{table_path}/{_BATCH}={batch}")
+            out.write.mode("errorifexists").parquet(f"{table_path}/{_BATCH}={batch}")
     finally:
         out.unpersist()
     return IngestResult(table_path, quarantine_path, written, quarantined)

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as JSON Lines, keeping null fields; arrays stay nested arrays."""
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rows as JSON Lines, keeping null fields; arrays stay nested arrays.
+    An existing target is refused unless ``mode`` says otherwise."""
     (df.write.mode(mode)
        .option("ignoreNullFields", "false")
        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
@@ -20,8 +21,9 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write a stored table as Parquet, optionally partitioned by columns."""
+                mode: str = "errorifexists") -> None:
+    """Write a stored table as Parquet, optionally partitioned by columns. An
+    existing target is refused unless ``mode`` says otherwise."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -79,5 +81,5 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
 
     spark = df.sparkSession
     path = workspace_dir(spark, "staged", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
