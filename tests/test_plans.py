@@ -42,3 +42,8 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "LessThanOrEqual(timestamp," in text and "Not(EqualTo(value,UNAVAILABLE))" in text
     text = formatted(REPORTS["duplicate_telemetry"](spark, sf0001))
     assert "ReadSchema: struct<machine_id:string,offset:bigint>" in text
+
+
+def test_interval_scan_aggregates_by_hashing(spark, sf0001):
+    plan = plan_of(REPORTS["execution_intervals"](spark, sf0001))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
