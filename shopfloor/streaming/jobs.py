@@ -434,13 +434,15 @@ def _current_punches(store: EpochTable) -> DataFrame:
             .filter(F.col("_rank") == 1).drop("_rank", EPOCH, _SEQ))
 
 
-def _employee_group(c: str = "employee_id"):
-    return F.coalesce(F.col(c).cast("string"), F.lit(""))
-
-
-def _punch_job(spark: SparkSession, feeds: dict[str, str], workspace: str,
-               compute: Callable[[DataFrame], DataFrame], by_employee: bool,
-               available_now: bool, files_per_batch: int):
+def _punch_window_job(spark: SparkSession, feeds: dict[str, str], workspace: str,
+                      compute: Callable[[DataFrame], DataFrame], available_now: bool,
+                      files_per_batch: int):
+    """Recompute a windowed punch report from the current punches each micro-batch.
+
+    Punches are stored per epoch and the current copy of each id is the latest;
+    the report reads only the punches inside its window, so a batch costs the
+    window, not the whole punch history.
+    """
     store = _punch_store(spark, workspace)
     schema = compute(_empty(spark, "timeclock_shifts")).schema
     view = KeyedView(spark, f"{workspace}/result", schema)
@@ -448,19 +450,9 @@ def _punch_job(spark: SparkSession, feeds: dict[str, str], workspace: str,
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            before = _current_punches(store).join(batch.select("id").distinct(), "id", "left_semi")
             store.write(batch.withColumn(_SEQ, F.monotonically_increasing_id()), epoch_id)
-            punches = _current_punches(store)
-            if by_employee:
-                touched = (batch.select(_employee_group().alias(GROUP))
-                           .unionByName(before.select(_employee_group().alias(GROUP))).distinct())
-                subset = punches.withColumn(GROUP, _employee_group()).join(
-                    touched, GROUP, "left_semi").drop(GROUP)
-                rows = compute(subset).withColumn(GROUP, _employee_group())
-            else:
-                touched = spark.createDataFrame([("all",)], f"{GROUP} string")
-                rows = compute(punches).withColumn(GROUP, F.lit("all"))
-            view.replace(epoch_id, rows, touched)
+            rows = compute(_current_punches(store)).withColumn(GROUP, F.lit("all"))
+            view.replace(epoch_id, rows, spark.createDataFrame([("all",)], f"{GROUP} string"))
         finally:
             batch.unpersist()
 
@@ -568,12 +560,12 @@ def stream_shift_occupancy(spark: SparkSession, feeds: dict[str, str], workspace
                            period: ReportPeriod = PLANT_PERIOD, available_now: bool = True,
                            files_per_batch: int = 1):
     """Tick occupancy per local bucket kept current as punches arrive and close."""
-    return _punch_job(
+    return _punch_window_job(
         spark, feeds, workspace,
         lambda p: timeclock.shift_occupancy(p, period.occupancy_start, period.end, period.as_of,
                                             period.bucket_minutes, period.zone,
                                             max_hours=period.max_punch_hours),
-        False, available_now, files_per_batch)
+        available_now, files_per_batch)
 
 
 # --------------------------------------------------------------------------
