@@ -106,7 +106,7 @@ def frequent_words(docs: DataFrame, most: int) -> DataFrame:
     tracked = 4 * most
     return (docs.select(F.explode(F.split("text", " ")).alias("word"), (F.spark_partition_id() % 64).alias("group"))
             .where("word <> ''").groupBy("group").agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("s"))
-            .agg(F.expr(f"approx_top_k_combine(s, {tracked})").alias("s"))
+            .groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(s, {tracked})").alias("s"))
             .select(F.explode(F.expr(f"approx_top_k_estimate(s, {most})")).alias("x")).select(F.col("x.item").alias("word")))
 
 
