@@ -97,6 +97,18 @@ class WordTable(dict):
         self.update(zip(new, self.values_of(new)))
 
 
+_KEPT: dict = {}
+
+
+def kept_by_worker(key, make: Callable):
+    """``make()``, which a Python worker keeps for its next tasks until one asks for
+    another ``key``. It holds one such object, so its memory stays bounded."""
+    if _KEPT.get("key") != key:
+        _KEPT.clear()
+        _KEPT.update(key=key, value=make())
+    return _KEPT["value"]
+
+
 def frequent_words(docs: DataFrame, most: int) -> DataFrame:
     """``word``: about the ``most`` most frequent parts between spaces in all texts.
 

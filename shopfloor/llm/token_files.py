@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopfloor.llm.byte_bpe import tokenizer_path
-from shopfloor.llm.documents import (LOWER_ASCII, WordTable, map_batches, read_documents, row_key,
-                                     text_bytes, text_slices)
+from shopfloor.llm.documents import (LOWER_ASCII, WordTable, kept_by_worker, map_batches, read_documents,
+                                     row_key, text_bytes, text_slices)
 from shopfloor.sources.sinks import ensure_checkpoint_dir, workspace_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -145,7 +145,8 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, path: str | Non
         first = next((b for b in batches if len(b)), None)
         if first is None:
             return
-        part, encoder, tokens = TaskContext.get().partitionId(), WordEncoder(shared.value), 0
+        part, tokens = TaskContext.get().partitionId(), 0
+        encoder = kept_by_worker(("word encoder", shared.value), lambda: WordEncoder(shared.value))
         target = f"{folder}/part-{part:06d}.tokens.zst"
         system, name = fs.FileSystem.from_uri(target)
         system.create_dir(name.rpartition("/")[0])
