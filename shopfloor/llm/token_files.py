@@ -45,6 +45,8 @@ HAS_CHECKSUMS = 0x80
 SEEK_ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 #: Words encoded in one call.
 TOGETHER = 200
+#: Words whose ids a worker remembers, and ASCII symbols that may follow them.
+KEPT_WORDS, SYMBOLS = 900_000, b"!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 
 
 class WordEncoder:
@@ -55,7 +57,7 @@ class WordEncoder:
         added = self.tokenizer.get_added_tokens_decoder()
         self.mark, self.between = min((i, x.content) for i, x in added.items())
         self.special = [x.content[:2].encode() for x in added.values()]
-        self.words = WordTable(self._new)
+        self.words = WordTable(self._new, most=KEPT_WORDS)
 
     def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Encodes many words in one text, with a special token between them."""
@@ -72,10 +74,14 @@ class WordEncoder:
         return out
 
     def _new(self, words: list[bytes]) -> list[bytes]:
-        # punctuation after a letter is a token of its own, so "word." needs no other entry than "word"
-        cut = [(x[:-1], x[-1:]) if x[-1:] in (b".", b",") and x[-2:-1].isalpha() else (x,) for x in words]
-        found = self._encode([y for x in cut for y in x if y not in self.words])
-        return [b"".join(found[y] if y in found else self.words[y] for y in x) for x in cut]
+        # symbols after a letter are tokens of their own, so "word." needs no other entry than "word"
+        cut = []
+        for x in words:
+            stem = x.rstrip(SYMBOLS)
+            cut.append((stem, x[len(stem):]) if stem != x and stem[-1:].isalpha()
+                       and not any(s in x for s in self.special) else (x,))
+        self.words.update(self._encode([y for x in cut for y in x if y not in self.words]))
+        return [b"".join(map(self.words.__getitem__, x)) for x in cut]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
