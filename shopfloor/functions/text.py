@@ -14,7 +14,7 @@ from shopfloor.functions.temporal import col_of
 # A finite decimal number: optional sign, digits, then optionally a point and digits.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # A counter reading in plain digits: no sign, no spaces, no point.
-PLAIN_DIGITS_PATTERN = r"^[0-9]+$"
+PLAIN_DIGITS_PATTERN = r"^[0-9]+\z"
 # Leading or trailing white space, Unicode-aware.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
