@@ -7,8 +7,9 @@ of a write all leave one row per offset. The stored table is partitioned by
 
 Punches are upserted by ``id`` with a merge-on-read log: each load appends its
 rows as a new numbered batch, and the current table is the latest copy of each
-id (the later batch wins; within one batch the row read later wins). A load
-writes only rows that differ from the current copy, so a rerun writes nothing.
+id (the later batch wins; within one load the row of the later file wins, and in one
+file the later row). A load writes only rows that differ from the current copy, so a
+rerun writes nothing, and a rerun after a crash adds what the stopped load left out.
 No stored file is ever rewritten, which keeps a very large table append-only.
 
 Rows that lack a required column go to a quarantine folder, one sub-folder per
@@ -21,17 +22,16 @@ import dataclasses
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
+from pyspark.sql import types as T
 
 from shopfloor.sources.sinks import append_table, path_exists
-from shopfloor.sources.tables import SCHEMAS, read_path
+from shopfloor.sources.tables import SCHEMAS, read_order, read_path
 
 TELEMETRY_REQUIRED = ["machine_id", "property", "offset"]
 PUNCH_REQUIRED = ["id", "date_start"]
 _BATCH = "load_batch"
-_READ_ORDER = "_read_order"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -80,13 +80,10 @@ def ingest_telemetry(spark: SparkSession, source_path: str, table_path: str,
     if path_exists(spark, table_path):
         stored = read_telemetry_table(spark, table_path, name).select("offset")
         fresh = fresh.join(stored, "offset", "left_anti")
-    fresh = fresh.select(*[f.name for f in SCHEMAS[name].fields]).cache()
-    try:
-        written = fresh.count()
-        append_table(fresh, table_path, partition_by=["property"])
-    finally:
-        fresh.unpersist()
-    return IngestResult(table_path, quarantine_path, written, quarantined)
+    written = Observation()
+    append_table(fresh.select(*[f.name for f in SCHEMAS[name].fields])
+                 .observe(written, F.count(F.lit(1)).alias("rows")), table_path, partition_by=["property"])
+    return IngestResult(table_path, quarantine_path, written.get["rows"], quarantined)
 
 
 def _batches(spark: SparkSession, table_path: str) -> list[int]:
@@ -105,13 +102,19 @@ def _batches(spark: SparkSession, table_path: str) -> list[int]:
 
 def read_punch_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current punch table: the latest stored copy of every id."""
-    cols = [f.name for f in SCHEMAS["timeclock_shifts"].fields]
+    schema = SCHEMAS["timeclock_shifts"]
     if not _batches(spark, table_path):
-        return spark.createDataFrame([], SCHEMAS["timeclock_shifts"])
-    log = spark.read.parquet(table_path)
-    newest = W.partitionBy("id").orderBy(F.col(_BATCH).desc(), F.col(_READ_ORDER).desc())
-    return (log.withColumn("_rank", F.row_number().over(newest))
-            .filter(F.col("_rank") == 1).select(*cols))
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(T.StructType([*schema.fields, T.StructField(_BATCH, T.LongType())])).parquet(table_path)
+    return latest_punches(log, F.col(_BATCH))
+
+
+def latest_punches(punches: DataFrame, order: Column) -> DataFrame:
+    """Of each punch id the row that is last in ``order``. Copies are reduced before the
+    shuffle, so an id that is repeated very often burdens no single task."""
+    cols = [f.name for f in SCHEMAS["timeclock_shifts"].fields]
+    last = F.max(F.struct(order.alias("_order"), *[c for c in cols if c != "id"])).alias("_last")
+    return punches.groupBy("id").agg(last).select(*[F.col(c if c == "id" else f"_last.{c}") for c in cols])
 
 
 def ingest_punches(spark: SparkSession, source_path: str, table_path: str,
@@ -122,14 +125,11 @@ def ingest_punches(spark: SparkSession, source_path: str, table_path: str,
     stored copy, so a clock-out closes an open punch. Only rows that differ from
     the current copy are appended, as one new batch.
     """
-    raw = read_path(spark, source_path, "timeclock_shifts")
+    raw = read_path(spark, source_path, "timeclock_shifts").withColumn("_read", read_order())
     good, bad = _split_required(raw, PUNCH_REQUIRED)
-    quarantined = _quarantine(bad, quarantine_path, source_path)
+    quarantined = _quarantine(bad.drop("_read"), quarantine_path, source_path)
     cols = [f.name for f in SCHEMAS["timeclock_shifts"].fields]
-    ordered = good.withColumn(_READ_ORDER, F.monotonically_increasing_id())
-    latest_in_load = (ordered.withColumn("_rank", F.row_number().over(
-        W.partitionBy("id").orderBy(F.col(_READ_ORDER).desc())))
-        .filter(F.col("_rank") == 1).drop("_rank"))
+    latest_in_load = latest_punches(good, F.col("_read"))
     batches = _batches(spark, table_path)
     if batches:
         current = read_punch_table(spark, table_path)
@@ -138,7 +138,7 @@ def ingest_punches(spark: SparkSession, source_path: str, table_path: str,
     else:
         changed = latest_in_load
     batch = (batches[-1] + 1) if batches else 0
-    out = changed.select(*cols, _READ_ORDER).cache()
+    out = changed.select(*cols).cache()
     try:
         written = out.count()
         if written or not batches:

@@ -43,6 +43,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is at ``path``: a file, or a folder whose first write ended.
+
+    A folder without rows, such as a write that stopped early leaves behind, is no
+    table yet. One with data but without Spark's success mark may hold part of its
+    rows only and is refused.
+    """
+    if not path_exists(spark, path):
+        return False
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = {x.getPath().getName() for x in fs.listStatus(hpath)}
+    if fs.getFileStatus(hpath).isFile() or "_SUCCESS" in names:
+        return True
+    if any(not x.startswith(("_", ".")) for x in names):
+        raise ValueError(f"{path} holds data of a write that did not end")
+    return False
+
+
 def workspace_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location for stored tables.
 

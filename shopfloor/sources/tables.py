@@ -8,7 +8,8 @@ ignored; Spark prunes the rest of the columns away at the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TELEMETRY_SCHEMA = T.StructType([
@@ -107,6 +108,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_path(spark, table_path(tables_dir, name), name)
 
 
+def read_order() -> Column:
+    """Where a row of a file read stands: files by the time they were written, then by
+    path, then the row's place in its file. How Spark packs files into tasks has no part in it."""
+    at = F.col("_metadata")
+    return F.struct(at["file_modification_time"].alias("written"), at["file_path"].alias("path"),
+                    at["row_index"].alias("row"))
+
+
 def read_jdbc(spark: SparkSession, url: str, name: str, partition_column: str,
               lower_bound: int, upper_bound: int, num_partitions: int,
               properties: dict[str, str] | None = None, table: str | None = None) -> DataFrame:

@@ -26,18 +26,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopfloor.functions.temporal import instant_micros
 from shopfloor.plans import accounts, telemetry, timeclock
 from shopfloor.plans.period import PLANT_PERIOD, ReportPeriod
-from shopfloor.sources.tables import SCHEMAS
+from shopfloor.sources.ingest import latest_punches
+from shopfloor.sources.tables import SCHEMAS, read_order
 from shopfloor.streaming.store import EPOCH, GROUP, EpochTable, KeyedView
 
 _TABLE = "_table"
-_SEQ = "_seq"
+_READ = "_read"
 
 
 @dataclasses.dataclass
@@ -206,7 +205,7 @@ def stream_recent_activity(spark: SparkSession, feeds: dict[str, str], workspace
     def handle(batch: DataFrame, epoch_id: int) -> None:
         changed = upkeep.update(batch, epoch_id)
         try:
-            rows = _advance_top(view, changed, k, interval_cols).withColumn(GROUP, F.col("machine_id"))
+            rows = _advance_top(view.current(epoch_id), changed, k, interval_cols).withColumn(GROUP, F.col("machine_id"))
             touched = changed.select(F.col("machine_id").alias(GROUP)).distinct()
             view.replace(epoch_id, rows, touched)
         finally:
@@ -216,12 +215,12 @@ def stream_recent_activity(spark: SparkSession, feeds: dict[str, str], workspace
     return _start(stream, handle, workspace, available_now, view.current)
 
 
-def _advance_top(view: KeyedView, changed: DataFrame, k: int, interval_cols: list[str]) -> DataFrame:
-    """Each changed machine's new top ``k`` ACTIVE intervals, from its current top
-    rows and the intervals the batch changed (intervals are only added or
-    shortened, so one that left the top never returns)."""
+def _advance_top(top: DataFrame, changed: DataFrame, k: int, interval_cols: list[str]) -> DataFrame:
+    """Each changed machine's new top ``k`` ACTIVE intervals, from its ``top`` rows
+    so far and the intervals the batch changed (intervals are only added or shortened,
+    so one that left the top never returns)."""
     touched = changed.select("machine_id").distinct()
-    current = (view.current().join(touched, "machine_id", "left_semi")
+    current = (top.join(touched, "machine_id", "left_semi")
                .select(*interval_cols)
                .join(changed.select("offset"), "offset", "left_anti"))
     return telemetry.recent_activity(current.unionByName(changed.select(*interval_cols)), k)
@@ -260,8 +259,8 @@ def stream_recent_data(spark: SparkSession, feeds: dict[str, str], workspace: st
         changed = upkeep.update(state, epoch_id)
         kept = [batch, changed]
         try:
-            before = tops.current()
-            new_top = _advance_top(tops, changed, k, interval_cols).persist()
+            before = tops.current(epoch_id)
+            new_top = _advance_top(before, changed, k, interval_cols).persist()
             kept.append(new_top)
             moved = changed.select("machine_id").distinct()
             tops.replace(epoch_id, new_top.withColumn(GROUP, F.col("machine_id")),
@@ -424,14 +423,17 @@ def stream_table_counts(spark: SparkSession, feeds: dict[str, str], workspace: s
 
 
 def _punch_store(spark: SparkSession, workspace: str) -> EpochTable:
-    schema = T.StructType(SCHEMAS["timeclock_shifts"].fields + [T.StructField(_SEQ, T.LongType())])
-    return EpochTable(spark, f"{workspace}/rows/timeclock_shifts", schema)
+    return EpochTable(spark, f"{workspace}/rows/timeclock_shifts", SCHEMAS["timeclock_shifts"])
 
 
-def _current_punches(store: EpochTable) -> DataFrame:
-    newest = W.partitionBy("id").orderBy(F.col(EPOCH).desc(), F.col(_SEQ).desc())
-    return (store.read().withColumn("_rank", F.row_number().over(newest))
-            .filter(F.col("_rank") == 1).drop("_rank", EPOCH, _SEQ))
+def _punch_feed(spark: SparkSession, feeds: dict[str, str], files_per_batch: int) -> DataFrame:
+    return table_feed(spark, feeds["timeclock_shifts"], "timeclock_shifts",
+                      files_per_batch).withColumn(_READ, read_order())
+
+
+def _current_punches(store: EpochTable, before: int) -> DataFrame:
+    """The latest copy of each punch in the epochs ``before`` one."""
+    return latest_punches(store.read().filter(F.col(EPOCH) < F.lit(before)), F.col(EPOCH))
 
 
 def _punch_window_job(spark: SparkSession, feeds: dict[str, str], workspace: str,
@@ -450,13 +452,13 @@ def _punch_window_job(spark: SparkSession, feeds: dict[str, str], workspace: str
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            store.write(batch.withColumn(_SEQ, F.monotonically_increasing_id()), epoch_id)
-            rows = compute(_current_punches(store)).withColumn(GROUP, F.lit("all"))
+            store.write(latest_punches(batch, F.col(_READ)), epoch_id)
+            rows = compute(_current_punches(store, epoch_id + 1)).withColumn(GROUP, F.lit("all"))
             view.replace(epoch_id, rows, spark.createDataFrame([("all",)], f"{GROUP} string"))
         finally:
             batch.unpersist()
 
-    stream = table_feed(spark, feeds["timeclock_shifts"], "timeclock_shifts", files_per_batch)
+    stream = _punch_feed(spark, feeds, files_per_batch)
     return _start(stream, handle, workspace, available_now, view.current)
 
 
@@ -479,10 +481,10 @@ class _ShiftUpkeep:
     def update(self, batch: DataFrame, epoch_id: int) -> DataFrame:
         """Store and number the batch; return the employees whose numbering was
         redone (``employee_id``, null for punches without one), persisted."""
-        previous = _current_punches(self.store).join(batch.select("id").distinct(), "id",
-                                                     "left_semi")
-        self.store.write(batch.withColumn(_SEQ, F.monotonically_increasing_id()), epoch_id)
-        punches = _current_punches(self.store).persist()
+        previous = _current_punches(self.store, epoch_id).join(batch.select("id").distinct(), "id",
+                                                               "left_semi")
+        self.store.write(latest_punches(batch, F.col(_READ)), epoch_id)
+        punches = _current_punches(self.store, epoch_id + 1).persist()
         try:
             moved = batch.select("employee_id", "date_start").unionByName(
                 previous.select("employee_id", "date_start")).persist()
@@ -490,7 +492,7 @@ class _ShiftUpkeep:
                      .agg(F.min("date_start").alias("_since")))
             mine = punches.join(since, "employee_id")
             earlier = mine.filter(F.col("date_start") < F.col("_since"))
-            numbered_before = self.view.current().join(earlier.select("id"), "id", "left_semi")
+            numbered_before = self.view.current(epoch_id).join(earlier.select("id"), "id", "left_semi")
             carry = (earlier.groupBy("employee_id")
                      .agg(F.max(F.unix_micros(F.coalesce("date_stop", "date_start"))).alias("reach"))
                      .join(numbered_before.groupBy("employee_id")
@@ -522,7 +524,7 @@ def stream_number_shifts(spark: SparkSession, feeds: dict[str, str], workspace:
         finally:
             batch.unpersist()
 
-    stream = table_feed(spark, feeds["timeclock_shifts"], "timeclock_shifts", files_per_batch)
+    stream = _punch_feed(spark, feeds, files_per_batch)
     return _start(stream, handle, workspace, available_now, upkeep.view.current)
 
 
@@ -552,7 +554,7 @@ def stream_shift_segments(spark: SparkSession, feeds: dict[str, str], workspace:
                 touched.unpersist()
             batch.unpersist()
 
-    stream = table_feed(spark, feeds["timeclock_shifts"], "timeclock_shifts", files_per_batch)
+    stream = _punch_feed(spark, feeds, files_per_batch)
     return _start(stream, handle, workspace, available_now, view.current)
 
 

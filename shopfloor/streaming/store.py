@@ -72,8 +72,13 @@ class KeyedView:
         finally:
             rows.unpersist()
 
-    def current(self) -> DataFrame:
+    def current(self, before: int | None = None) -> DataFrame:
+        """The view now, or as it was ``before`` an epoch. A micro-batch that builds on
+        the view must ask for the latter: when it is replayed, its own epoch is present
+        already and about to be replaced."""
         log = self.log.read()
+        if before is not None:
+            log = log.filter(F.col(EPOCH) < F.lit(before))
         newest = log.groupBy(GROUP).agg(F.max(EPOCH).alias(EPOCH))
         return (log.join(newest, [GROUP, EPOCH])
                 .filter(F.col(PRESENT))

@@ -1,6 +1,9 @@
 """Ingest: one row per offset, idempotent reruns, any batch order, upserts by id."""
 
+import datetime as dt
+import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -60,3 +63,36 @@ def test_punch_upsert_later_copy_wins(spark):
     assert (r1.written, r1.quarantined, r2.written, r3.written) == (2, 1, 1, 0)
     rows = {r.id: r.date_stop for r in ingest.read_punch_table(spark, f"{where}/t").collect()}
     assert rows[1] is not None and set(rows) == {1, 2}
+
+
+PUNCH_DDL = "id bigint, employee_id bigint, date_start timestamp, date_stop timestamp"
+
+
+def _punch(spark, number, stop):
+    start = dt.datetime(2026, 10, 12, 8, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(i, 10, start, stop and start + dt.timedelta(hours=stop)) for i in range(number)],
+                                 PUNCH_DDL).coalesce(1)
+
+
+def test_later_file_of_one_load_wins_whatever_its_size(spark):
+    for sizes in ((1, 2_000), (2_000, 1)):
+        where = _fresh()
+        _punch(spark, sizes[0], None).write.parquet(f"{where}/load/z")
+        time.sleep(0.05)  # the evening file must be written later by the clock
+        _punch(spark, sizes[1], 8).write.parquet(f"{where}/load/a")
+        ingest.ingest_punches(spark, f"{where}/load/*", f"{where}/t", f"{where}/q")
+        rows = {r.id: r.date_stop for r in ingest.read_punch_table(spark, f"{where}/t").collect()}
+        assert len(rows) == 2_000 and rows[0] is not None
+
+
+def test_loads_go_on_after_a_first_write_that_stopped(spark, odd):
+    where = _fresh()
+    os.makedirs(f"{where}/t/load_batch=0/_temporary/0")
+    _punch(spark, 3, None).write.parquet(f"{where}/load")
+    assert ingest.read_punch_table(spark, f"{where}/t").count() == 0
+    assert ingest.ingest_punches(spark, f"{where}/load", f"{where}/t", f"{where}/q").written == 3
+    assert ingest.ingest_punches(spark, f"{where}/load", f"{where}/t", f"{where}/q").written == 0
+    assert ingest.read_punch_table(spark, f"{where}/t").count() == 3
+    os.makedirs(f"{where}/s/_temporary/0")
+    first = ingest.ingest_telemetry(spark, f"{odd}/machine_state.parquet", f"{where}/s", f"{where}/q")
+    assert first.written == ingest.read_telemetry_table(spark, f"{where}/s").count() > 0

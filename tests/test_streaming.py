@@ -2,10 +2,14 @@
 across micro-batches, a stop and a restart, and a copy of a request arriving later."""
 
 import datetime as dt
+import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from shopfloor.plans import accounts
-from shopfloor.sources.tables import SCHEMAS
+from shopfloor.sources.tables import SCHEMAS, read_table
 from shopfloor.streaming import jobs
 
 USERS = [(1, "ana", "ana@example.com", "h1", None, None, None),
@@ -37,3 +41,33 @@ def test_register_stream_matches_batch_and_resumes(spark):
                         60: ("duplicate_in_batch", None)}
     added = sorted((r.id, r.username) for r in jobs.appended_accounts(spark, workspace).collect())
     assert added == [(3, "cy"), (4, "fay")]
+
+
+def _feed(spark, tables, name, key, folder):
+    """A table as two files, the lower half of its keys first."""
+    rows = read_table(spark, tables, name)
+    middle = rows.approxQuantile(key, [0.5], 0)[0]
+    for i, part in enumerate((rows.filter(F.col(key) <= middle), rows.filter(F.col(key) > middle))):
+        part.coalesce(1).write.parquet(f"{folder}/{name}/part-{i}")
+    return f"{folder}/{name}/*"
+
+
+TELEMETRY = {"machine_state": "offset", "machine_values": "offset"}
+PUNCHES = {"timeclock_shifts": "id"}
+
+
+@pytest.mark.parametrize("job, tables", [
+    (jobs.stream_recent_activity, {"machine_state": "offset"}), (jobs.stream_recent_data, TELEMETRY),
+    (jobs.stream_active_readings_all, TELEMETRY), (jobs.stream_number_shifts, PUNCHES),
+    (jobs.stream_shift_segments, PUNCHES), (jobs.stream_shift_occupancy, PUNCHES)])
+def test_replayed_batch_changes_nothing(spark, sf0001, job, tables):
+    folder = tempfile.mkdtemp(prefix="replay-")
+    feeds = {name: _feed(spark, sf0001, name, key, folder) for name, key in tables.items()}
+    rows = lambda: sorted(map(str, job(spark, feeds, f"{folder}/job").collect()))
+    first = rows()
+    commits = f"{folder}/job/checkpoint/commits"
+    last = max(int(x) for x in os.listdir(commits) if x.isdigit())
+    for name in (str(last), f".{last}.crc"):  # as after a crash between a batch's output and its commit
+        os.remove(f"{commits}/{name}")
+    assert first and rows() == first
+    assert os.path.exists(f"{commits}/{last}")
