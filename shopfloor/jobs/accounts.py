@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions.text import is_present
 from shopfloor.plans import accounts as plan
-from shopfloor.sources.sinks import append_table, path_exists, stage_table
+from shopfloor.sources.sinks import append_table, is_table, stage_table, workspace_dir
 from shopfloor.sources.tables import read_path, read_table
 
 
@@ -33,8 +35,28 @@ def login_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      _users(spark, tables_dir))
 
 
-def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.register_users(read_table(spark, tables_dir, "signups"), _users(spark, tables_dir))
+def register_users(spark: SparkSession, tables_dir: str, users_path: str | None = None) -> DataFrame:
+    """Judge the ``signups`` batch against the accounts stored at ``users_path``
+    (a Parquet table; it starts as a copy of the folder's ``users`` table), append the
+    accepted accounts to it, and return the judgement. Without a path the table goes to
+    a fresh folder under the session's shared checkpoint location.
+
+    Every accepted row has a username, email and password by construction; the
+    write is refused if any does not, so nothing incomplete is ever appended.
+    """
+    users_path = users_path or workspace_dir(spark, "accounts", f"users-{uuid.uuid4().hex}")
+    if not is_table(spark, users_path):
+        append_table(_users(spark, tables_dir), users_path)
+    stored = read_path(spark, users_path, "users")
+    registered = stage_table(plan.register_users(read_table(spark, tables_dir, "signups"), stored),
+                             "registered")
+    accepted = plan.accepted_accounts(registered)
+    incomplete = accepted.filter(~(is_present("username") & is_present("email")
+                                   & is_present("password"))).limit(1).count()
+    if incomplete:
+        raise ValueError("an accepted account lacks a username, email or password")
+    append_table(accepted.select(*[F.col(c) for c in plan.ACCOUNT_COLUMNS]), users_path)
+    return registered
 
 
 def signup_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,26 +74,3 @@ def users_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.user_identity_clusters(_users(spark, tables_dir))
-
-
-def register_and_append(spark: SparkSession, tables_dir: str, users_path: str) -> DataFrame:
-    """Judge the ``signups`` batch against the accounts stored at ``users_path``
-    (a Parquet table; the folder's ``users`` table when it does not exist yet),
-    append the accepted accounts to it, and return the judgement.
-
-    Every accepted row has a username, email and password by construction; the
-    write is refused if any does not, so nothing incomplete is ever appended.
-    """
-    stored = (read_path(spark, users_path, "users") if path_exists(spark, users_path)
-              else _users(spark, tables_dir))
-    registered = stage_table(plan.register_users(read_table(spark, tables_dir, "signups"), stored),
-                             "registered")
-    accepted = plan.accepted_accounts(registered)
-    incomplete = accepted.filter(~(is_present("username") & is_present("email")
-                                   & is_present("password"))).limit(1).count()
-    if incomplete:
-        raise ValueError("an accepted account lacks a username, email or password")
-    if not path_exists(spark, users_path):
-        append_table(stored, users_path)
-    append_table(accepted.select(*[F.col(c) for c in plan.ACCOUNT_COLUMNS]), users_path)
-    return registered

@@ -1,11 +1,16 @@
 """Account queries: identity clusters against a brute-force union-find, and the
 worked request examples."""
 
+import os
+import tempfile
+
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.jobs import accounts as jobs
 from shopfloor.plans import accounts
+from shopfloor.sources.tables import read_table
 
 
 def _clusters_by_union_find(users):
@@ -97,13 +102,29 @@ def test_register_users_examples_and_rerun(spark):
     assert again[1] == "exists"
 
 
-def test_register_and_append_turns_accepted_into_exists(spark, sf0001):
-    import tempfile
+def test_registered_accounts_are_stored_and_turn_accepted_into_exists(spark, sf0001):
 
     target = f"{tempfile.mkdtemp(prefix='users-')}/users"
-    first = {r.request_id: r.status for r in jobs.register_and_append(spark, sf0001, target).collect()}
-    second = {r.request_id: r.status for r in jobs.register_and_append(spark, sf0001, target).collect()}
+    first = {r.request_id: r.status for r in jobs.register_users(spark, sf0001, target).collect()}
+    second = {r.request_id: r.status for r in jobs.register_users(spark, sf0001, target).collect()}
     accepted = [k for k, v in first.items() if v == "accepted"]
     assert accepted and all(second[k] == "exists" for k in accepted)
     stored = spark.read.parquet(target)
     assert stored.count() == stored.select("id").distinct().count()
+
+
+def test_registration_starts_over_after_a_first_write_that_stopped(spark, sf0001):
+    target = f"{tempfile.mkdtemp(prefix='users-')}/users"
+    os.makedirs(f"{target}/_temporary/0")
+    issued = [r.id for r in jobs.register_users(spark, sf0001, target).collect() if r.id is not None]
+    before = read_table(spark, sf0001, "users")
+    assert min(issued) > before.agg({"id": "max"}).first()[0]
+    assert spark.read.parquet(target).count() == before.count() + len(issued)
+
+
+def test_half_copied_users_table_is_refused(spark, sf0001):
+    target = f"{tempfile.mkdtemp(prefix='users-')}/users"
+    read_table(spark, sf0001, "users").write.parquet(target)
+    os.remove(f"{target}/_SUCCESS")
+    with pytest.raises(ValueError):
+        jobs.register_users(spark, sf0001, target)
