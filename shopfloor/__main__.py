@@ -2,6 +2,7 @@
 
     python -m shopfloor list
     python -m shopfloor run recent_data --tables /data/plant --out /data/out/recent_data
+    python -m shopfloor run shift_occupancy --from 2027-01-04 --to 2027-01-11 --bucket-minutes 15 --tables /data/plant --out /data/out/occupancy
     python -m shopfloor run execution_intervals --tables /data/plant --out /data/tables/machine_execution_state --format parquet
     python -m shopfloor stream stream_recent_activity --feed machine_state=/data/feeds/state --workspace /data/streams/recent
 
@@ -11,12 +12,16 @@ Reports are written as JSON Lines with null fields kept, or as Parquet.
 from __future__ import annotations
 
 import argparse
+import dataclasses
+import inspect
 import os
 import sys
 
 from pyspark.sql import SparkSession
 
+from shopfloor.functions.temporal import parse_instant
 from shopfloor.jobs.catalog import REPORTS
+from shopfloor.plans.period import PLANT_PERIOD, ReportPeriod
 from shopfloor.sources.sinks import write_json_lines, write_table
 from shopfloor.sources.tables import read_table
 from shopfloor.streaming import jobs as streams
@@ -48,6 +53,31 @@ def _session(master: str | None) -> SparkSession:
     return builder.getOrCreate()
 
 
+def _add_period(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--from", dest="start", type=parse_instant, help="start of the reporting period (UTC if no zone is given)")
+    parser.add_argument("--to", dest="end", type=parse_instant, help="its end, which also closes what is still open")
+    parser.add_argument("--bucket-minutes", type=int, help="length of the report's time buckets")
+
+
+def _period(args: argparse.Namespace, job, parser: argparse.ArgumentParser) -> dict[str, ReportPeriod]:
+    """The job's ``period`` argument where any of its options is given."""
+    given = {}
+    if args.start:
+        given |= {"start": args.start, "occupancy_start": args.start}
+    if args.end:
+        given |= {"end": args.end, "snapshot_at": args.end}
+    if args.bucket_minutes is not None:
+        given["bucket_minutes"] = args.bucket_minutes
+    if not given:
+        return {}
+    if "period" not in inspect.signature(job).parameters:
+        parser.error(f"{args.name} covers its whole tables and takes no period")
+    period = dataclasses.replace(PLANT_PERIOD, **given)
+    if period.start >= period.end:
+        parser.error("the period ends before it starts: give both --from and --to")
+    return {"period": period}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shopfloor")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -58,6 +88,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="output folder")
     run.add_argument("--format", choices=["json", "parquet"], default="json")
     run.add_argument("--master", default=None)
+    _add_period(run)
     stream = sub.add_parser("stream", help="run a streaming job over feed folders")
     stream.add_argument("name", choices=sorted(STREAMS) + sorted(ACCOUNT_STREAMS))
     stream.add_argument("--feed", action="append", default=[], metavar="TABLE=FOLDER")
@@ -66,6 +97,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--continuous", action="store_true", help="keep running for new files")
     stream.add_argument("--out", help="write the final result here as JSON Lines")
     stream.add_argument("--master", default=None)
+    _add_period(stream)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -81,9 +113,11 @@ def main(argv: list[str] | None = None) -> int:
                              "Parquet files arrive in")
         if args.name in ACCOUNT_STREAMS and not args.users_tables:
             parser.error("account streams need --users-tables")
+    job = {**REPORTS, **STREAMS, **ACCOUNT_STREAMS}[args.name]
+    period = _period(args, job, parser)
     spark = _session(args.master)
     if args.command == "run":
-        df = REPORTS[args.name](spark, args.tables)
+        df = job(spark, args.tables, **period)
         if args.format == "json":
             write_json_lines(df, args.out)
         else:
@@ -92,10 +126,9 @@ def main(argv: list[str] | None = None) -> int:
     available_now = not args.continuous
     if args.name in ACCOUNT_STREAMS:
         users = read_table(spark, args.users_tables, "users")
-        outcome = ACCOUNT_STREAMS[args.name](spark, feeds, args.workspace, users,
-                                             available_now=available_now)
+        outcome = job(spark, feeds, args.workspace, users, available_now=available_now)
     else:
-        outcome = STREAMS[args.name](spark, feeds, args.workspace, available_now=available_now)
+        outcome = job(spark, feeds, args.workspace, available_now=available_now, **period)
     if args.continuous:
         outcome.query.awaitTermination()
         return 0

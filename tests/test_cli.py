@@ -28,3 +28,14 @@ def test_stream_refuses_a_file_feed(sf0001):
         main(["stream", "stream_check_keys", "--feed",
               f"key_checks={sf0001}/key_checks.parquet", "--workspace", "unused",
               "--users-tables", sf0001])
+
+
+def test_run_takes_another_month_and_bucket_size(spark):
+    where = tempfile.mkdtemp(prefix="cli-")
+    spark.sql("SELECT 1L AS id, 10L AS employee_id, TIMESTAMP'2027-01-05 13:00:00' AS date_start, "
+              "TIMESTAMP'2027-01-05 14:00:00' AS date_stop").write.parquet(f"{where}/timeclock_shifts.parquet")
+    run = ["run", "shift_occupancy_counts", "--tables", where]
+    assert main([*run, "--out", f"{where}/out", "--from", "2027-01-04", "--to", "2027-01-11", "--bucket-minutes", "15"]) == 0
+    assert spark.read.json(f"{where}/out").count() == 5
+    with pytest.raises(SystemExit):
+        main([*run, "--out", f"{where}/none", "--from", "2027-01-04"])
