@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.text import is_present
 from shopfloor.plans import accounts as plan
-from shopfloor.sources.sinks import append_table, is_table, stage_table, workspace_dir
+from shopfloor.sources.sinks import append_table, is_table, stage_table, workspace_dir, write_table
 from shopfloor.sources.tables import read_path, read_table
 
 
@@ -74,3 +74,17 @@ def users_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.user_identity_clusters(_users(spark, tables_dir))
+
+
+def repair_account_emails(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the users table with repaired emails to ``target/users`` and the accounts
+    whose emails clash to ``target/clashes``; return each account's ``status`` and email.
+
+    ``target`` must not hold these tables yet. Without one they go to a fresh folder
+    under the session's shared checkpoint location.
+    """
+    target = target or workspace_dir(spark, "accounts", f"emails-{uuid.uuid4().hex}")
+    judged = stage_table(plan.repair_emails(_users(spark, tables_dir)), "emails")
+    write_table(judged.drop("status"), f"{target}/users")
+    write_table(judged.filter(F.col("status") == F.lit("clash")).drop("status"), f"{target}/clashes")
+    return judged.select("id", "status", "email")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.jobs import accounts, estimates, ingest, telemetry, timeclock
+from shopfloor.jobs import accounts, estimates, ingest, machine_history, telemetry, timeclock
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -56,6 +56,11 @@ REPORTS: dict[str, Job] = {
     "unreachable_emails": accounts.unreachable_emails,
     "users_key_conflicts": accounts.users_key_conflicts,
     "user_identity_clusters": accounts.user_identity_clusters,
+    "alarm_recovery": machine_history.alarm_recovery,
+    "tool_cutting_time": machine_history.tool_cutting_time,
+    "machine_timeline": machine_history.machine_timeline,
+    "payroll_timesheets": timeclock.payroll_timesheets,
+    "repair_account_emails": accounts.repair_account_emails,
     "approx_cycle_time_quantiles": estimates.approx_cycle_time_quantiles,
     "approx_reading_quantiles": estimates.approx_reading_quantiles,
     "approx_heavy_machines": estimates.approx_heavy_machines,

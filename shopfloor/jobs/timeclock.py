@@ -84,3 +84,8 @@ def employee_daily_hours(spark: SparkSession, tables_dir: str,
 def shift_lengths(spark: SparkSession, tables_dir: str,
                   period: ReportPeriod = PLANT_PERIOD) -> DataFrame:
     return plan.shift_lengths(_numbered(spark, tables_dir, period), period.zone)
+
+
+def payroll_timesheets(spark: SparkSession, tables_dir: str,
+                       period: ReportPeriod = PLANT_PERIOD) -> DataFrame:
+    return plan.payroll_timesheets(_punches(spark, tables_dir), period.zone, period.max_punch_hours)

@@ -22,15 +22,25 @@ ACCOUNT_COLUMNS = ["id", "username", "email", "password", "first_name", "last_na
                    "middle_name"]
 
 
-def _flag_taken(requests: DataFrame, users: DataFrame, key: str, flag: str) -> DataFrame:
-    """Left-join a true ``flag`` where the request's ``key`` equals a stored key.
-
-    The stored side is reduced to distinct keys first, so each request matches at
-    most once; a key asked about in a large share of requests is a skewed join
-    key that adaptive execution splits on the request side.
+def _look_up(requests: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Left-join ``stored``, which has one row for each value of ``key``.
+
+    Many requests may ask for one key. Adaptive execution can split such a key's
+    requests only where both sides are shuffled for the join itself, and ``stored`` is
+    often the result of an aggregate that is already laid out by ``key``. The join
+    therefore also compares the key's length, which takes a layout of its own. Null and
+    empty keys match nothing; in the length's place they get a spread of negative
+    numbers, so they never meet in one task.
     """
-    stored = users.select(F.col(key).alias(f"_{flag}_key")).distinct().withColumn(flag, F.lit(True))
-    return requests.join(stored, requests[key] == stored[f"_{flag}_key"], "left").drop(f"_{flag}_key")
+    nowhere = -1 - F.pmod(F.xxhash64("request_id"), F.lit(4096))
+    asked = requests.withColumn("_size", F.when(is_present(key), F.length(key)).otherwise(nowhere))
+    return asked.join(stored.filter(is_present(key)).withColumn("_size", F.length(key).cast("long")),
+                      [key, "_size"], "left").drop("_size")
+
+
+def _flag_taken(requests: DataFrame, users: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``, true where a stored account has the request's ``key``, else null."""
+    return _look_up(requests, users.select(key).distinct().withColumn(flag, F.lit(True)), key)
 
 
 # --------------------------------------------------------------------------
@@ -145,7 +155,7 @@ def judge_signups(requests: DataFrame, users: DataFrame,
     is_open = ~F.col("_missing") & ~F.col("_exists")
     # Lowest request per username among open requests, then per email among the survivors.
     first_u = flagged.filter(is_open).groupBy("username").agg(F.min("request_id").alias("_first_u"))
-    by_name = flagged.join(first_u, "username", "left")
+    by_name = _look_up(flagged, first_u, "username")
     dup_u = F.col("_first_u").isNotNull() & (F.col("request_id") > F.col("_first_u"))
     if earlier_open_usernames is not None:
         by_name = _flag_taken(by_name, earlier_open_usernames, "username", "_u_before")
@@ -153,7 +163,7 @@ def judge_signups(requests: DataFrame, users: DataFrame,
     by_name = by_name.withColumn("_dup_u", is_open & dup_u)
     survives = is_open & ~F.col("_dup_u")
     first_e = by_name.filter(survives).groupBy("email").agg(F.min("request_id").alias("_first_e"))
-    by_mail = by_name.join(first_e, "email", "left")
+    by_mail = _look_up(by_name, first_e, "email")
     dup_e = F.col("_first_e").isNotNull() & (F.col("request_id") > F.col("_first_e"))
     if earlier_survivor_emails is not None:
         by_mail = _flag_taken(by_mail, earlier_survivor_emails, "email", "_e_before")
@@ -227,6 +237,27 @@ def unreachable_emails(users: DataFrame) -> DataFrame:
             .select("id", "username", "email"))
 
 
+def repair_emails(users: DataFrame) -> DataFrame:
+    """Every account row, its columns as stored, with ``status`` and the email in
+    lower case where that is safe.
+
+    Sign-in looks for the lower-cased email, so an account whose stored email has upper
+    case cannot be found. It is ``repaired`` unless the lower-cased email belongs to
+    another account too (``clash``); the others are ``unchanged``. Accounts per email
+    are compared by their smallest and largest id, so a repeated row is no clash.
+    """
+    target = F.lower("email")
+    owners = (users.groupBy(target.alias("_target"))
+              .agg(F.min("id").alias("_first"), F.max("id").alias("_last"))
+              .filter(F.col("_first") < F.col("_last")).select("_target", F.lit(True).alias("_shared")))
+    findable = F.coalesce(F.col("email") == target, F.lit(True))
+    asked = users.filter(~findable).withColumn("_target", target).join(owners, "_target", "left")
+    repaired = asked.withColumn("email", F.when(F.col("_shared"), F.col("email")).otherwise(F.col("_target")))
+    status = F.when(F.col("_shared"), F.lit("clash")).otherwise(F.lit("repaired"))
+    return (repaired.select(*users.columns, status.alias("status"))
+            .unionByName(users.filter(findable).withColumn("status", F.lit("unchanged"))))
+
+
 def _normalized_keys(users: DataFrame) -> DataFrame:
     def keys(kind: str) -> DataFrame:
         return (users.filter(F.col(kind).isNotNull())

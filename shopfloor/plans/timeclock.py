@@ -363,3 +363,42 @@ def shift_lengths(numbered: DataFrame, zone: str = "America/New_York") -> DataFr
         "open_punches", "first_start", last_stop.alias("last_stop"), "clocked_hours",
         ((F.unix_micros(last_stop) - F.unix_micros("first_start")) / F.lit(float(HOUR_US)))
         .alias("span_hours"))
+
+
+def _local_midnight(day: Column, zone: str) -> Column:
+    """The instant at which a calendar day begins in ``zone``, in epoch microseconds."""
+    return F.unix_micros(F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day),
+                                          F.lit(0), F.lit(0), F.lit(0), F.lit(zone)))
+
+
+def payroll_timesheets(punches: DataFrame, zone: str = "America/New_York", max_hours: float = 13,
+                       weekly_hours: float = 40, scan_width_us: int = PUNCH_SCAN_US) -> DataFrame:
+    """Weekly hours and overtime per employee, and the punches to correct first.
+
+    A closed punch of more than nothing and less than ``max_hours`` is paid; any other
+    is unresolved and only counted. In order of their starts, each paid punch adds the
+    time after the latest end of the punches before it, so time that several of them
+    cover is paid once. That latest end is a bucketed scan. Weeks run from Monday to
+    Monday in ``zone``; a punch across their bound is split there.
+    """
+    length = F.unix_micros("date_stop") - F.unix_micros("date_start")
+    good = F.coalesce((length > 0) & (length < F.lit(int(max_hours * HOUR_US))), F.lit(False))
+    monday = lambda ts: F.date_sub(F.next_day(local_date(ts, zone), "Mon"), 7)
+    named = punches.filter(F.col("employee_id").isNotNull() & F.col("date_start").isNotNull())
+    paid = named.filter(good).select("employee_id", "id", F.unix_micros("date_start").alias("_s"),
+                                     F.unix_micros("date_stop").alias("_e"))
+    fresh = (scan.running_max(paid, ["employee_id"], ["_s", "id"], "_e", scan_width_us,
+                              out="_before", inclusive=False)
+             .withColumn("_s", F.greatest("_s", "_before")).filter(F.col("_e") > F.col("_s")))
+    weeks = fresh.withColumn("week", F.explode(F.sequence(
+        monday(F.timestamp_micros("_s")), monday(F.timestamp_micros(F.col("_e") - 1)), F.expr("interval 7 days"))))
+    inside = (F.least("_e", _local_midnight(F.date_add("week", 7), zone))
+              - F.greatest("_s", _local_midnight(F.col("week"), zone)))
+    worked = weeks.select("employee_id", "week", inside.alias("_us"), F.lit(0).alias("_open"))
+    unresolved = named.filter(~good).select("employee_id", monday("date_start").alias("week"),
+                                            F.lit(0).cast("long").alias("_us"), F.lit(1).alias("_open"))
+    hours = F.sum("_us") / F.lit(float(HOUR_US))
+    return (worked.unionByName(unresolved).groupBy("employee_id", "week")
+            .agg(hours.alias("hours"),
+                 F.greatest(hours - F.lit(float(weekly_hours)), F.lit(0.0)).alias("overtime_hours"),
+                 F.sum("_open").alias("unresolved_punches")))

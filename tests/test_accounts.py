@@ -128,3 +128,39 @@ def test_half_copied_users_table_is_refused(spark, sf0001):
     os.remove(f"{target}/_SUCCESS")
     with pytest.raises(ValueError):
         jobs.register_users(spark, sf0001, target)
+
+
+def test_requests_for_one_hot_key_are_split(spark):
+    """Half of the requests ask for one username, a quarter for none."""
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        name = (F.when(F.col("id") % 4 < 2, F.lit("demo")).when(F.col("id") % 4 == 2, F.concat(F.lit("u"), F.col("id"))))
+        requests = spark.range(0, 60_000, 1, 8).select(
+            F.col("id").alias("request_id"), name.alias("username"), F.lit(None).cast("string").alias("email"),
+            F.lit(None).cast("timestamp").alias("requested_at"))
+        users = spark.range(0, 2_000).select("id", F.when(F.col("id") == 0, "demo").otherwise(F.concat(F.lit("u"), "id"))
+                                             .alias("username"), F.lit("x").alias("email"))
+        found = accounts.check_keys(requests, users)
+        rows = found.groupBy("username").count().collect()
+        assert {x.username: x["count"] for x in rows} == {True: 30_000 + 500, False: 14_500, None: 15_000}
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_repaired_emails_stay_distinct_and_need_no_second_repair(spark):
+    users = spark.createDataFrame([(1, "A@x"), (2, "a@x"), (3, "B@x"), (3, "B@x"), (4, None), (5, "c@x"), (6, "É@x")],
+                                  "id long, email string").withColumn("status_", F.lit(1))
+    found = accounts.repair_emails(users)
+    assert found.columns == [*users.columns, "status"]
+    assert sorted((x.id, x.email, x.status) for x in found.where("id <> 4").collect()) == [
+        (1, "A@x", "clash"), (2, "a@x", "unchanged"), (3, "b@x", "repaired"), (3, "b@x", "repaired"),
+        (5, "c@x", "unchanged"), (6, "é@x", "repaired")]
+    assert accounts.repair_emails(found.drop("status")).where("status = 'repaired'").count() == 0
