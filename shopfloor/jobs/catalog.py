@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.jobs import accounts, estimates, ingest, machine_history, telemetry, timeclock
+from shopfloor.jobs import accounts, estimates, ingest, machine_history, refresh, telemetry, timeclock
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -60,6 +60,7 @@ REPORTS: dict[str, Job] = {
     "tool_cutting_time": machine_history.tool_cutting_time,
     "machine_timeline": machine_history.machine_timeline,
     "payroll_timesheets": timeclock.payroll_timesheets,
+    "refresh_plant_tables": refresh.refresh_plant_tables,
     "repair_account_emails": accounts.repair_account_emails,
     "approx_cycle_time_quantiles": estimates.approx_cycle_time_quantiles,
     "approx_reading_quantiles": estimates.approx_reading_quantiles,

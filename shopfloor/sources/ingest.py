@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.sources.sinks import append_table, path_exists
+from shopfloor.sources.sinks import append_table, child_folders, path_exists
 from shopfloor.sources.tables import SCHEMAS, read_order, read_path
 
 TELEMETRY_REQUIRED = ["machine_id", "property", "offset"]
@@ -87,17 +87,8 @@ def ingest_telemetry(spark: SparkSession, source_path: str, table_path: str,
 
 
 def _batches(spark: SparkSession, table_path: str) -> list[int]:
-    if not path_exists(spark, table_path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{_BATCH}="):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    return sorted(int(name.split("=", 1)[1]) for name in child_folders(spark, table_path)
+                  if name.startswith(f"{_BATCH}="))
 
 
 def read_punch_table(spark: SparkSession, table_path: str) -> DataFrame:
