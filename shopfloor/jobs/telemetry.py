@@ -53,8 +53,9 @@ def recent_activity(spark: SparkSession, tables_dir: str,
 
 def recent_data(spark: SparkSession, tables_dir: str,
                 period: ReportPeriod = PLANT_PERIOD) -> DataFrame:
-    return plan.recent_data(_values(spark, tables_dir), _staged_intervals(spark, tables_dir),
-                            period.as_of, period.recent_data_intervals)
+    top = stage_table(plan.recent_activity(_intervals(spark, tables_dir), period.recent_data_intervals),
+                      "recent_intervals")
+    return plan.readings_during(_values(spark, tables_dir), top, period.as_of)
 
 
 def active_readings_all(spark: SparkSession, tables_dir: str,

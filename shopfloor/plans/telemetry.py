@@ -198,8 +198,19 @@ def recent_data(values: DataFrame, intervals: DataFrame, as_of: dt.datetime | st
     Intervals are ranked as in :func:`recent_activity`; an open end becomes
     ``as_of``; readings are matched on whole seconds with ``start <= t < end``.
     """
-    top = recent_activity(intervals, k)
-    tagged = tag_readings(usable_readings(values), top, as_of, extra=["r"])
+    return readings_during(values, recent_activity(intervals, k), as_of)
+
+
+def readings_during(values: DataFrame, top: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """Readings taken during the ranked intervals ``top`` of their machine.
+
+    Readings from before the oldest of a machine's intervals are dropped first, by one
+    small row per machine, so the shuffles that follow carry recent readings only.
+    """
+    oldest = top.groupBy("machine_id").agg(F.min(F.unix_micros("timestamp")).alias("_oldest"))
+    recent = (values.join(oldest, "machine_id")
+              .filter(truncated_second_millis("timestamp") * F.lit(1000) >= F.col("_oldest")).drop("_oldest"))
+    tagged = tag_readings(usable_readings(recent), top, as_of, extra=["r"])
     return (tagged.filter(F.col("interval_offset").isNotNull())
             .select("machine_id", "property", "value", "timestamp", "offset", "r"))
 
@@ -224,9 +235,8 @@ def interval_reading_stats(tagged: DataFrame) -> DataFrame:
     """Reading counts and numeric summaries per ACTIVE interval and property."""
     num = F.col("_num")
     return (tagged.withColumn("_num", decimal_value("value"))
-            .groupBy("interval_offset", "property")
-            .agg(F.first("machine_id").alias("machine_id"),
-                 F.count(F.lit(1)).alias("readings"),
+            .groupBy("interval_offset", "property", "machine_id")  # an interval has one machine
+            .agg(F.count(F.lit(1)).alias("readings"),
                  F.count(num).alias("numeric_readings"),
                  F.min(num).alias("min_value"),
                  F.max(num).alias("max_value"),
@@ -451,8 +461,7 @@ def late_telemetry(state: DataFrame, values: DataFrame) -> DataFrame:
 
 def duplicate_offsets(df: DataFrame, table_name: str) -> DataFrame:
     """Offsets delivered more than once, with the number of copies."""
-    return (df.groupBy("offset")
-            .agg(F.count(F.lit(1)).alias("copies"), F.first("machine_id").alias("machine_id"))
+    return (df.groupBy("offset", "machine_id").agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2)
             .select(F.lit(table_name).alias("table_name"), "offset", "machine_id", "copies"))
 
@@ -464,9 +473,9 @@ def duplicate_telemetry(state: DataFrame, values: DataFrame) -> DataFrame:
 
 def sentinel_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per machine and property: delivered rows, sentinels, nulls and usable rows."""
-    rows = one_per_offset(df)
-    unavailable = F.count_if(F.col("value") == F.lit("UNAVAILABLE"))
-    nulls = F.count_if(F.col("value").isNull())
+    kind = F.when(F.col("value").isNull(), 2).when(F.col("value") == F.lit("UNAVAILABLE"), 1).otherwise(0)
+    rows = one_per_offset(df.select("machine_id", "property", "offset", kind.alias("_kind")))
+    unavailable, nulls = F.count_if(F.col("_kind") == 1), F.count_if(F.col("_kind") == 2)
     return (rows.groupBy("machine_id", "property")
             .agg(F.count(F.lit(1)).alias("readings"), unavailable.alias("unavailable"),
                  nulls.alias("null_values"))

@@ -192,7 +192,9 @@ def bucket_overlap_counts(punches: DataFrame, start: dt.datetime | str, end: dt.
     length = _length_us(as_of)
     s = F.unix_micros("date_start")
     e = F.unix_micros(_end_or(as_of))
-    kept = punches.filter((length > 0) & (length < F.lit(int(max_hours * HOUR_US))))
+    kept = punches.filter((length > 0) & (length < F.lit(int(max_hours * HOUR_US)))
+                          & (F.col("date_stop").isNull() | (F.col("date_stop") > instant_literal(start)))
+                          & (F.col("date_start") < instant_literal(end)))
     first = F.greatest(F.floor(s / F.lit(step)), F.lit(-(-lo // step))).cast("long")
     last = F.least(F.floor((e - F.lit(1)) / F.lit(step)), F.lit((hi - 1) // step)).cast("long")
     cells = (kept.select("id", "employee_id", first.alias("_first"), last.alias("_last"))

@@ -47,3 +47,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
 def test_interval_scan_aggregates_by_hashing(spark, sf0001):
     plan = plan_of(REPORTS["execution_intervals"](spark, sf0001))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_recent_data_drops_old_readings_before_any_shuffle(spark, sf0001):
+    plan = REPORTS["recent_data"](spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert "_oldest" in plan
+    # the inner lines come first in execution: the cut is below each removal of copies
+    lines = plan.splitlines()
+    cut = max(i for i, line in enumerate(lines) if "Filter" in line and "_oldest" in line)
+    copies = min(i for i, line in enumerate(lines) if "HashAggregate" in line and "value" in line)
+    assert copies < cut
