@@ -59,29 +59,39 @@ class WordEncoder:
         self.special = [x.content[:2].encode() for x in added.values()]
         self.words = WordTable(self._new, most=KEPT_WORDS)
 
+    def _has_special(self, text: bytes) -> bool:
+        return any(x in text for x in self.special)
+
     def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Encodes many words in one text, with a special token between them."""
-        apart = [x for x in words if any(s in x for s in self.special)]
-        plain = list(set(words).difference(apart))
-        out = {x: np.array(self.tokenizer.encode(x.decode(), add_special_tokens=False).ids, "<u4").tobytes() for x in apart}
+        plain, out, between = list(set(words)), {}, self.between.encode()
+        if self._has_special(b" ".join(plain)):
+            apart = [x for x in plain if self._has_special(x)]
+            plain = list(set(plain).difference(apart))
+            out = {x: np.array(self.tokenizer.encode(x.decode(), add_special_tokens=False).ids, "<u4").tobytes() for x in apart}
         groups = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
         for group, found in zip(groups, self.tokenizer.encode_batch_fast(
-                [self.between.join(x.decode() for x in g) for g in groups], add_special_tokens=False)):
+                [between.join(g).decode() for g in groups], add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
-            cuts = np.flatnonzero(ids == self.mark)
-            for word, start, end in zip(group, np.r_[0, cuts + 1], np.r_[cuts, len(ids)]):
-                out[word] = ids[start:end].tobytes()
+            cuts, held = (4 * np.flatnonzero(ids == self.mark)).tolist(), ids.tobytes()
+            out.update(zip(group, [held[start:end] for start, end in zip([0, *[x + 4 for x in cuts]], [*cuts, len(held)])]))
         return out
 
     def _new(self, words: list[bytes]) -> list[bytes]:
         # symbols after a letter are tokens of their own, so "word." needs no other entry than "word"
-        cut = []
+        special = self._has_special(b" ".join(words))
+        cut = {}
         for x in words:
-            stem = x.rstrip(SYMBOLS)
-            cut.append((stem, x[len(stem):]) if stem != x and stem[-1:].isalpha()
-                       and not any(s in x for s in self.special) else (x,))
-        self.words.update(self._encode([y for x in cut for y in x if y not in self.words]))
-        return [b"".join(map(self.words.__getitem__, x)) for x in cut]
+            if not x[-1:].isalnum():
+                stem = x.rstrip(SYMBOLS)
+                if stem != x and stem[-1:].isalpha() and not (special and self._has_special(x)):
+                    cut[x] = stem, x[len(stem):]
+        whole = [x for x in words if x not in cut] if cut else words
+        wanted = set(whole).union(*cut.values())
+        known = self.words
+        known.update(self._encode([x for x in wanted if x not in known]))
+        known.update([(x, known[stem] + known[end]) for x, (stem, end) in cut.items()])
+        return list(map(known.__getitem__, words))
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
