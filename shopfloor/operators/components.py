@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.operators.lookup import join_single
 from shopfloor.sources.sinks import ensure_checkpoint_dir
 
 
@@ -16,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours to its smallest one, then each node hands its smaller neighbours
     and itself to the smallest. Long chains shorten by a factor each time, so the
     rounds grow with the logarithm of the longest chain. The links are
-    checkpointed each round, so a lost executor costs one round at most.
+    checkpointed each round, so a lost executor costs one round at most. A node with
+    very many links is split over tasks.
     """
     ensure_checkpoint_dir(links.sparkSession)
     now = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -25,10 +27,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while mark[0]:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m"))
-        large = (both.where("b > a").join(least, "a")
+        large = (join_single(both.where("b > a"), least, "a")
                  .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        now = (large.join(least, "a")
+        now = (join_single(large, least, "a")
                .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                                          F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("x"))
                .select("x.*").where("a <> b").distinct().checkpoint())
