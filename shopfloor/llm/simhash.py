@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm.documents import (LOWER_ASCII, map_batches, read_documents, row_key, take_rows,
                                      text_bytes)
 from shopfloor.operators.components import connected_components
+from shopfloor.operators.lookup import join_single
 from shopfloor.sources.sinks import ensure_checkpoint_dir
 
 HASH_SEED = 42
@@ -228,7 +229,7 @@ def fingerprint_groups(prints: DataFrame, k: int) -> DataFrame:
     grouped = (distinct.join(roots, "fingerprint", "left")
                .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))).checkpoint()
     least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return grouped.join(least, "root").select("fingerprint", "root", "component_id").checkpoint()
+    return join_single(grouped, least, "root").select("fingerprint", "root", "component_id").checkpoint()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, k: int = 2) -> DataFrame:
@@ -249,7 +250,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, k: int = 2) -> DataF
             .join(fingerprint_groups(prints, k), "fingerprint"))
     row = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")
     first = rows.groupBy("root").agg(F.min(row).alias("first"))
-    judged = rows.join(first, "root").select("doc_id", "row_key", "repeats", (row == F.col("first")).cast("int").alias("copies"))
+    judged = join_single(rows, first, "root").select("doc_id", "row_key", "repeats", (row == F.col("first")).cast("int").alias("copies"))
     return take_rows(docs, judged.checkpoint())
 
 
