@@ -31,8 +31,10 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-#: Runs that are tested for randomness.
-RUN = r"[A-Za-z0-9+/_=-]{20,}"
+#: Runs that are tested for randomness: 20 characters or more with the padding at their
+#: end. Any other equals sign parts two runs, so the value in NAME=value is one itself.
+_PADDING = r"={1,6}(?![A-Za-z0-9+/_=-])"
+RUN = rf"[A-Za-z0-9+/_-]{{20,}}(?:{_PADDING})?|(?=[A-Za-z0-9+/_=-]{{20}})[A-Za-z0-9+/_-]{{14,19}}{_PADDING}"
 #: Encodings from the narrowest on: what a run in it looks like, and its symbols in order.
 ENCODINGS = [
     (r"^[0-9a-f]+$|^[0-9A-F]+$", "0123456789abcdef"),

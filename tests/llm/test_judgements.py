@@ -64,6 +64,20 @@ def test_secrets_and_random_strings(make_docs, odd_docs, no_docs):
     assert secret_scan.scan_secrets(no_docs).count() == 0
 
 
+def test_random_values_of_settings(make_docs):
+    # made-up credentials
+    draw, upper = random.Random(13), "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    settings = [("AWS_SECRET_ACCESS_KEY=", upper + upper.lower() + "0123456789+/", 40, ""),
+                ("TOTP_SEED=", upper + "234567", 32, ""), ("SIGNING_KEY=", "0123456789ABCDEF", 40, ""),
+                ("SALT=", upper + upper.lower() + "0123456789", 43, "="), ("IV=", upper + upper.lower(), 18, "==")]
+    rows = [(100 * i + j, f"export {name}{''.join(draw.choices(symbols, k=size))}{padding}\n")
+            for i, (name, symbols, size, padding) in enumerate(settings) for j in range(60)]
+    spans = {x.doc_id: x.spans for x in secret_scan.scan_secrets(make_docs(rows)).collect()}
+    for i, (name, _, size, padding) in enumerate(settings):
+        start = len("export " + name)
+        assert sum(spans[100 * i + j] == f"random:{start}:{start + size + len(padding)}" for j in range(60)) >= 50, name
+
+
 def test_quality_counts_and_verdict(make_docs, odd_docs, no_docs):
     draw = random.Random(9)
     good = [" ".join(draw.choices([f"w{i}" for i in range(400)], k=80)) for _ in range(150)]
