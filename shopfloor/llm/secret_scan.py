@@ -9,7 +9,9 @@ between the alphabet's halves, and a serial correlation test its neighbours.
 Few long words are random, and short ones pass such tests more easily. So the
 p-value that a run must reach is set for each class of lengths from all runs of the
 corpus: true random strings have evenly spread p-values, which tells how many there
-are, and what exceeds that number are false discoveries.
+are, and what exceeds that number are false discoveries. In a class of few runs that
+excess may be chance, so it counts only beyond two standard errors: a single random
+string of a rare length is reported too.
 
 Only built-in functions run on the texts. Null text counts as empty. Rows that repeat
 are answered alike. An empty table gives an empty result.
@@ -41,9 +43,10 @@ ENCODINGS = [
     (r"^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]
-#: Share of false discoveries allowed, p-value bins, and classes of lengths (each
-#: half as long again as the one before, the last open).
-FALSE_SHARE, BINS, LENGTH_CLASSES = 0.05, 100, 12
+#: Share of false discoveries allowed, standard errors by which it must be exceeded,
+#: p-value bins, and classes of lengths (each half as long again as the one before, the
+#: last open).
+FALSE_SHARE, ERRORS, BINS, LENGTH_CLASSES = 0.05, 2, 100, 12
 
 
 def _bound(value: Column, use) -> Column:
@@ -112,11 +115,12 @@ def randomness(run: Column) -> Column:
 
 def discovery_limits(runs: DataFrame) -> dict[int, int]:
     """For each class of lengths, the lowest p-value bin at which at most
-    ``FALSE_SHARE`` of the runs from it on are estimated not to be random."""
+    ``FALSE_SHARE`` of the runs from it on are shown not to be random: the estimate
+    less ``ERRORS`` standard errors, which are the root of the number of these runs."""
     own = W.partitionBy("kind")
     random = 2 * F.sum(F.when(F.col("bin") >= BINS // 2, F.col("n")).otherwise(0)).over(own)
     upward = F.sum("n").over(own.orderBy(F.col("bin").desc()))
-    false = F.col("upward") - F.col("random") * (BINS - F.col("bin")) / BINS
+    false = F.col("upward") - F.col("random") * (BINS - F.col("bin")) / BINS - ERRORS * F.sqrt("upward")
     return {x.kind: x.bin for x in runs.groupBy("kind", "bin").agg(F.count(F.lit(1)).alias("n"))
             .select("kind", "bin", random.alias("random"), upward.alias("upward"))
             .where((F.col("bin") > 0) & (false <= FALSE_SHARE * F.col("upward")))

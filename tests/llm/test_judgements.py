@@ -78,6 +78,14 @@ def test_random_values_of_settings(make_docs):
         assert sum(spans[100 * i + j] == f"random:{start}:{start + size + len(padding)}" for j in range(60)) >= 50, name
 
 
+def test_few_random_strings_of_a_length_are_reported(spark):
+    few = [(0, 30), (1, 80), *[(2, x) for x in (12, 31, 44)], *[(3, x) for x in (5, 22, 38, 61, 90)]]
+    words = [(4, x) for x in range(1, 11) for _ in range(400 // x)]  # most only just pass
+    limits = secret_scan.discovery_limits(spark.createDataFrame(few + words, "kind int, bin int"))
+    assert all(limits.get(kind, secret_scan.BINS) <= x for kind, x in few)
+    assert limits.get(4, secret_scan.BINS) >= 10
+
+
 def test_quality_counts_and_verdict(make_docs, odd_docs, no_docs):
     draw = random.Random(9)
     good = [" ".join(draw.choices([f"w{i}" for i in range(400)], k=80)) for _ in range(150)]
