@@ -6,8 +6,8 @@ and, for each, one value per language. A text's language is the one with the
 lowest cross-entropy per letter. Documents set aside in training calibrate the
 score and the limit beyond which a text looks like none of the languages.
 
-Labelled documents are sampled: ``SAMPLE_DOCUMENTS`` of each language at most, of up
-to ``SAMPLE_CHARS`` characters each. Three fifths teach the models, the others
+Labelled documents are sampled: ``SAMPLE_DOCUMENTS`` of each language at most, and of
+each its first ``SAMPLE_CHARS`` characters. Three fifths teach the models, the others
 calibrate. A null text or one
 without letters is ``und`` with score 0, and so is every text if no document is
 labelled. Rows that repeat are answered alike. An empty table gives an empty result.
@@ -214,12 +214,12 @@ class EntropyTable(WordTable):
 def sample_labelled(docs: DataFrame, may_learn: Column) -> tuple[DataFrame, DataFrame]:
     """Labelled documents to learn from and to calibrate with (``lang``, ``text``)."""
     rank = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (docs.where(may_learn & F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
+    chosen = (docs.where(may_learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
               .select("doc_id", "lang").distinct().withColumn("rank", rank)
               .where(F.col("rank") <= SAMPLE_DOCUMENTS))
-    texts = (docs.select("doc_id", "lang", "text").where(F.length("text") <= SAMPLE_CHARS)
+    texts = (docs.select("doc_id", "lang", "text").where(F.col("text").isNotNull())
              .join(F.broadcast(chosen), ["doc_id", "lang"])  # a bounded number for each language
-             .select("lang", "text", "rank").checkpoint())
+             .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "rank").checkpoint())
     teaches = F.col("rank") % 5 < 3
     return texts.where(teaches), texts.where(~teaches)
 

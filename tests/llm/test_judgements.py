@@ -48,6 +48,15 @@ def test_languages_are_told_apart(make_docs, no_docs, odd_docs):
     assert {x.lang_pred for x in language_id.identify(docs, None).collect()} == {"und"}
 
 
+def test_languages_of_long_documents_are_learned(make_docs):
+    docs = make_docs([*[(i, "kato miru toka", "xx") for i in range(9)],
+                      *[(10 + i, "schein berung " * 4_000, "yy") for i in range(9)]])
+    model, _ = language_id.train(docs, F.lit(True))
+    assert model.languages == ["xx", "yy"]
+    parts = language_id.sample_labelled(docs, F.lit(True))
+    assert max(len(x.text) for part in parts for x in part.collect()) == language_id.SAMPLE_CHARS
+
+
 def test_secrets_and_random_strings(make_docs, odd_docs, no_docs):
     # made-up credentials
     draw = random.Random(7)
