@@ -288,8 +288,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that look like none of the languages in it."""
-    found = identify(docs, train(docs, ~held_out()))
+    """``docs`` without those that look like none of the languages in it; all of them
+    if no language can be learned, because no document outside the held-out quarter has
+    both a label and letters."""
+    trained = train(docs, ~held_out())
+    if trained is None:
+        return docs
+    found = identify(docs, trained)
     return take_rows(docs, found.groupBy("doc_id", "row_key")
                      .agg(F.count(F.lit(1)).alias("repeats"), F.sum(F.col("accepted").cast("int")).alias("copies"))
                      .checkpoint())

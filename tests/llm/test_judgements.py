@@ -57,6 +57,11 @@ def test_languages_of_long_documents_are_learned(make_docs):
     assert max(len(x.text) for part in parts for x in part.collect()) == language_id.SAMPLE_CHARS
 
 
+def test_documents_stay_where_no_language_is_known(make_docs):
+    docs = make_docs([(i, f"kato miru {i}") for i in range(9)])
+    assert sorted(language_id.keep_identified(docs).collect()) == sorted(docs.collect())
+
+
 def test_secrets_and_random_strings(make_docs, odd_docs, no_docs):
     # made-up credentials
     draw = random.Random(7)
