@@ -219,7 +219,8 @@ def sample_labelled(docs: DataFrame, may_learn: Column) -> tuple[DataFrame, Data
               .where(F.col("rank") <= SAMPLE_DOCUMENTS))
     texts = (docs.select("doc_id", "lang", "text").where(F.col("text").isNotNull())
              .join(F.broadcast(chosen), ["doc_id", "lang"])  # a bounded number for each language
-             .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "rank").checkpoint())
+             .groupBy("lang", "rank")  # an id may repeat in any number of rows
+             .agg(F.min(F.substring("text", 1, SAMPLE_CHARS)).alias("text")).checkpoint())
     teaches = F.col("rank") % 5 < 3
     return texts.where(teaches), texts.where(~teaches)
 

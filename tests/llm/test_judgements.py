@@ -62,6 +62,12 @@ def test_documents_stay_where_no_language_is_known(make_docs):
     assert sorted(language_id.keep_identified(docs).collect()) == sorted(docs.collect())
 
 
+def test_repeated_ids_are_sampled_once(make_docs):
+    docs = make_docs([*[(1, f"kato {i}", "xx") for i in range(50)], (2, "miru", "xx"), (1, "schein", "yy")])
+    learn, check = language_id.sample_labelled(docs, F.lit(True))
+    assert sorted((x.lang, x.text) for x in learn.union(check).collect()) == [("xx", "kato 0"), ("xx", "miru"), ("yy", "schein")]
+
+
 def test_secrets_and_random_strings(make_docs, odd_docs, no_docs):
     # made-up credentials
     draw = random.Random(7)
