@@ -18,6 +18,8 @@ written each. An empty table writes no file.
 
 from __future__ import annotations
 
+import json
+import re
 import struct
 import uuid
 import zlib
@@ -43,12 +45,28 @@ TOKENIZER = "word_bpe_49k.json"
 DOCUMENTS_MAGIC, SEEK_MAGIC, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 SEEK_ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
-#: Words encoded in one call.
-TOGETHER = 200
+#: Words encoded in one text: any, and those of plain letters.
+TOGETHER, MERGED_TOGETHER = 200, 1000
+#: Lower-case letters that Unicode normalisation and lower-casing leave as they are.
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 #: Words whose ids a worker remembers, and ASCII symbols that may follow them.
 KEPT_WORDS, SYMBOLS = 900_000, b"!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 
 
+def _merges_only(definition: str) -> tuple[Tokenizer, dict[int, int], np.ndarray]:
+    """The tokenizer without all that it does to a text before merging; how it writes
+    the bytes of letters; and which ids end a word."""
+    parts = json.loads(definition)
+    last = parts["model"]["end_of_word_suffix"]
+    ends = np.zeros(max(parts["model"]["vocab"].values()) + 1, bool)
+    ends[[i for token, i in parts["model"]["vocab"].items() if token.endswith(last)]] = True
+    parts |= {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "post_processor": None, "added_tokens": []}
+    # byte-level vocabularies write bytes that are no printable Latin-1 character as those from U+0100 on
+    hidden = [*range(33), *range(127, 161), 173]
+    return (Tokenizer.from_str(json.dumps(parts)),
+            {byte: 256 + i for i, byte in enumerate(hidden) if byte != ord(" ")}, ends)
+
+
 class WordEncoder:
     """Token ids of texts by a tokenizer that drops white space, word by word."""
 
@@ -57,12 +75,27 @@ class WordEncoder:
         added = self.tokenizer.get_added_tokens_decoder()
         self.mark, self.between = min((i, x.content) for i, x in added.items())
         self.special = [x.content[:2].encode() for x in added.values()]
+        self.merges, self.letters, self.ends = _merges_only(definition)
         self.words = WordTable(self._new, most=KEPT_WORDS)
 
     def _has_special(self, text: bytes) -> bool:
         return any(x in text for x in self.special)
 
     def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word. Words of plain letters need merges only."""
+        letters, others = [], []
+        for x in words:
+            (letters if PLAIN_WORD.fullmatch(x.decode()) else others).append(x)
+        out = self._encode_others(others) if others else {}
+        groups = [letters[i:i + MERGED_TOGETHER] for i in range(0, len(letters), MERGED_TOGETHER)]
+        for group, found in zip(groups, self.merges.encode_batch_fast(
+                [b" ".join(g).decode("latin-1").translate(self.letters) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            cuts, held = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), ids.tobytes()
+            out.update(zip(group, [held[start:end] for start, end in zip([0, *cuts], cuts)]))
+        return out
+
+    def _encode_others(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Encodes many words in one text, with a special token between them."""
         plain, out, between = list(set(words)), {}, self.between.encode()
         if self._has_special(b" ".join(plain)):
