@@ -15,23 +15,40 @@ repeated rows count each. A table without words gives an empty result.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.llm.documents import LOWER_ASCII, map_batches, text_bytes, text_slices
 from shopfloor.sources.sinks import stage_table
 
 LETTERS = "A-Za-zÀ-ÿ"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Bytes of text whose words a task counts at once.
+COUNTED_TOGETHER = 16_000_000
 #: Two halves of two parts each.
 PARTS = 4
 
 
 def count_words(docs: DataFrame, shortest: int, least: int) -> DataFrame:
     """``word`` and ``n``, how often it occurs in ``text`` of all rows, for words of at
-    least ``shortest`` letters and ``least`` occurrences."""
-    runs = F.regexp_extract_all("text", F.lit(f"([{LETTERS}]{{{shortest},}})"))
-    return (docs.select(F.explode(runs).alias("run")).groupBy(F.translate("run", UPPER, LOWER).alias("word"))
-            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
+    least ``shortest`` letters and ``least`` occurrences. Tasks add up the words of some
+    texts at a time, so frequent ones are few rows before any shuffle."""
+    run = re.compile(f"[{LETTERS}]{{{shortest},}}")
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for b in text_slices(batch, COUNTED_TOGETHER):
+                counts = Counter()
+                for text in text_bytes(b):
+                    counts.update(run.findall(text.translate(LOWER_ASCII).decode()))
+                yield {"word": list(counts), "n": list(counts.values())}
+
+    return (map_batches(docs.select("text"), "word string, n long", rows)
+            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
 def near_words(words: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -21,7 +22,7 @@ def near(a, b):
 def plain_variants(texts, shortest=7, least=2, ratio=10):
     """The same answer by comparing all pairs of words."""
     runs = (x for text in texts for x in re.findall("[A-Za-zÀ-ÿ]+", text or ""))
-    lower = str.maketrans(spelling.UPPER, spelling.LOWER)
+    lower = {ord(x): x.lower() for x in string.ascii_uppercase}
     counts = {w: n for w, n in Counter(x.translate(lower) for x in runs).items() if len(w) >= shortest and n >= least}
     out, form = {}, {}
     for w, n in counts.items():
