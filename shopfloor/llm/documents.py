@@ -7,7 +7,9 @@ columns they need first, so further columns never clash with their own.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +78,19 @@ def text_slices(batch: pa.RecordBatch, most_bytes: int = 2_000_000) -> Iterator[
         start = end
 
 
+@contextmanager
+def many_small_objects():
+    """Holds Python's search for circular references, which would go through all of a
+    large table again and again while words are added."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
+
+
 class WordTable(dict):
     """Values of words, worked out for all new ones of some texts at once. It starts
     anew beyond ``most`` words or ``most_bytes`` of them, so its memory stays bounded."""

@@ -19,6 +19,7 @@ written each. An empty table writes no file.
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 import uuid
@@ -37,8 +38,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopfloor.llm.byte_bpe import tokenizer_path
-from shopfloor.llm.documents import (LOWER_ASCII, WordTable, kept_by_worker, map_batches, read_documents,
-                                     row_key, text_bytes, text_slices)
+from shopfloor.llm.documents import (LOWER_ASCII, WordTable, kept_by_worker, many_small_objects,
+                                     map_batches, read_documents, row_key, text_bytes, text_slices)
 from shopfloor.sources.sinks import ensure_checkpoint_dir, workspace_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -71,6 +72,7 @@ class WordEncoder:
     """Token ids of texts by a tokenizer that drops white space, word by word."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
         self.tokenizer = Tokenizer.from_str(definition)
         added = self.tokenizer.get_added_tokens_decoder()
         self.mark, self.between = min((i, x.content) for i, x in added.items())
@@ -126,11 +128,12 @@ class WordEncoder:
         known.update([(x, known[stem] + known[end]) for x, (stem, end) in cut.items()])
         return list(map(known.__getitem__, words))
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [(x if any(s in x for s in self.special) else x.translate(LOWER_ASCII)).split() for x in texts]
-        self.words.admit(words)
-        return (b"".join(map(self.words.__getitem__, own)) for own in words)
+        with many_small_objects():
+            words = [(x if any(s in x for s in self.special) else x.translate(LOWER_ASCII)).split() for x in texts]
+            self.words.admit(words)
+            return [b"".join(map(self.words.__getitem__, own)) for own in words]
 
 
 class TokenFileWriter:

@@ -104,5 +104,5 @@ def test_numbers_are_no_ends_of_sentences():
         definition = file.read()
     encoder = packing.WordEncoder(definition)
     stops, digits = packing._marks(definition, encoder, 2)
-    ids = np.frombuffer(next(encoder.encode([b"It is 12.5 now. So?"])), "<u4")
+    ids = np.frombuffer(encoder.encode([b"It is 12.5 now. So?"])[0], "<u4")
     assert (np.flatnonzero(stops[ids[:-1]] & ~digits[ids[1:]])).size == 1
