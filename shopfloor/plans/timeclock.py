@@ -108,8 +108,10 @@ def _check_bucket(bucket_minutes) -> int:
 
 def punch_ticks(punches: DataFrame, start: dt.datetime | str, end: dt.datetime | str,
                 as_of: dt.datetime | str, bucket_minutes: int = 30,
-                zone: str = "America/New_York", max_hours: float = 13) -> DataFrame:
-    """The ticks each counted punch emits before occupancy grouping.
+                zone: str = "America/New_York", max_hours: float = 13,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ticks each counted punch emits before occupancy grouping, with the columns
+    of the punch to ``keep``.
 
     A punch counts when its length (open punches closed at ``as_of``) is under
     ``max_hours``, it has not stopped by ``start`` and it began before ``end``.
@@ -126,7 +128,7 @@ def punch_ticks(punches: DataFrame, start: dt.datetime | str, end: dt.datetime |
     s = round_epoch_seconds("date_start")
     e = round_epoch_seconds(_end_or(as_of))
     ticks = kept.select(
-        "id", "employee_id",
+        "id", "employee_id", *keep,
         F.explode(F.when(e >= s, F.sequence(s, e, F.lit(step).cast("long")))).alias("tick"))
     snapped = F.floor(F.col("tick") / F.lit(step)).cast("long") * F.lit(step)
     return (ticks.withColumn("snapped", snapped)
@@ -157,14 +159,18 @@ def shift_occupancy(punches: DataFrame, start: dt.datetime | str, end: dt.dateti
     """
     ticks = _labelled_ticks(punches, start, end, as_of, bucket_minutes, zone, bounds_zone,
                             max_hours)
+    return occupancy_rows(ticks).orderBy("date")
+
+
+def occupancy_rows(ticks: DataFrame, *by: str) -> DataFrame:
+    """One row per label (and ``by`` columns) with its ticks' number, employees and punches."""
     items = F.array_sort(F.collect_list(F.struct("id", "employee_id")))
-    grouped = ticks.groupBy(F.col("label").alias("date")).agg(
+    grouped = ticks.groupBy(*by, F.col("label").alias("date")).agg(
         F.count(F.lit(1)).cast("int").alias("bucket"), items.alias("_items"))
-    return (grouped.select(
-        "bucket", "date",
+    return grouped.select(
+        *by, "bucket", "date",
         F.transform("_items", lambda x: x["employee_id"]).alias("employees"),
         F.transform("_items", lambda x: x["id"]).alias("shifts"))
-        .orderBy("date"))
 
 
 def shift_occupancy_counts(punches: DataFrame, start: dt.datetime | str,

@@ -8,16 +8,29 @@ fields written out so every row has every key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
+
+
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists",
+                     partition_by: list[str] | None = None) -> None:
     """Write rows as JSON Lines, keeping null fields; arrays stay nested arrays.
-    An existing target is refused unless ``mode`` says otherwise."""
-    (df.write.mode(mode)
-       .option("ignoreNullFields", "false")
-       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-       .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
-       .json(path))
+    Lists of pairs, which hold epoch seconds, are written in plain digits, where doubles
+    would get an exponent. An existing target is refused unless ``mode`` says otherwise."""
+    plain = {f.name: F.col(f.name).cast("array<array<decimal(20,6)>>") for f in df.schema.fields
+             if f.dataType.simpleString() == "array<array<double>>"}
+    writer = df.withColumns(plain).write.mode(mode).options(**_TIMES).option("ignoreNullFields", "false")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.json(path)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows that :func:`write_json_lines` wrote."""
+    return spark.read.schema(schema).options(**_TIMES).json(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
