@@ -36,8 +36,14 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """A hash of a row's columns; with ``doc_id`` it finds the row again."""
-    return F.xxhash64(*[c for c in DOCUMENT_SCHEMA.names if c in docs.columns]).alias("row_key")
+    """A hash of all of a row's columns; with ``doc_id`` it finds the row again. Rows that
+    share both are equal throughout, so any of them can stand for another."""
+    def hashed(field: T.StructField) -> list[Column]:
+        value = F.col("`" + field.name.replace("`", "``") + "`")
+        # hashes pass over nulls and refuse maps
+        return [value.isNull(), value.cast("string") if "map<" in field.dataType.simpleString() else value]
+
+    return F.xxhash64(*[x for field in docs.schema.fields for x in hashed(field)]).alias("row_key")
 
 
 def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:

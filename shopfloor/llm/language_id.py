@@ -240,7 +240,7 @@ def train(docs: DataFrame, may_learn: Column) -> tuple[CharacterModels, Calibrat
         return None
     model = CharacterModels.fit(counts)
     rows = [(r.lang, r.text.encode()) for r in check.collect() if r.lang in counts]
-    found = _text_entropies(EntropyTable(model), [x for _, x in rows]).reshape(len(rows), -1)
+    found = _text_entropies(EntropyTable(model), [x for _, x in rows])
     some = found[:, 0] > 0 if len(rows) else np.zeros(0, bool)
     truth = np.array([model.languages.index(x) for x, _ in rows], np.int64)[some]
     found = found[some] if len(rows) else np.zeros((0, 1 + len(model.languages)))
