@@ -32,6 +32,7 @@ STREAMS = {
     "stream_recent_activity": streams.stream_recent_activity,
     "stream_recent_data": streams.stream_recent_data,
     "stream_active_readings_all": streams.stream_active_readings_all,
+    "stream_interval_reading_stats": streams.stream_interval_reading_stats,
     "stream_part_activity": streams.stream_part_activity,
     "stream_latest_machine_state": streams.stream_latest_machine_state,
     "stream_latest_readings": streams.stream_latest_readings,

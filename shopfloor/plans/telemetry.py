@@ -243,6 +243,17 @@ def interval_reading_stats(tagged: DataFrame) -> DataFrame:
                  F.avg(num).alias("avg_value")))
 
 
+def interval_value_stats(counts: DataFrame) -> DataFrame:
+    """:func:`interval_reading_stats` from the number ``n`` of readings of each value."""
+    num, n = F.col("_num"), F.col("n")
+    numeric = F.sum(F.when(num.isNotNull(), n).otherwise(0))
+    return (counts.withColumn("_num", decimal_value("value"))
+            .groupBy("interval_offset", "property", "machine_id")
+            .agg(F.sum(n).alias("readings"), numeric.alias("numeric_readings"),
+                 F.min(num).alias("min_value"), F.max(num).alias("max_value"),
+                 F.try_divide(F.sum(num * n), numeric).alias("avg_value")))
+
+
 # --------------------------------------------------------------------------
 # Part counters
 

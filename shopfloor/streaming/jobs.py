@@ -24,7 +24,7 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -290,33 +290,35 @@ def stream_recent_data(spark: SparkSession, feeds: dict[str, str], workspace: st
     return _start(stream, handle, workspace, available_now, view.current)
 
 
-def stream_active_readings_all(spark: SparkSession, feeds: dict[str, str], workspace: str,
-                               period: ReportPeriod = PLANT_PERIOD, available_now: bool = True,
-                               files_per_batch: int = 1):
-    """Every usable reading tagged with its ACTIVE interval, kept current.
-
-    Intervals are kept by :class:`_IntervalUpkeep`. A micro-batch re-tags only
-    its new readings and, per machine whose intervals changed, the stored
-    readings from the earliest changed interval onward, against that machine's
-    intervals that end after the earliest reading re-tagged. Tags are upserted by
-    reading offset; a reading that no longer lies in an ACTIVE interval is
-    withdrawn.
+class _TagUpkeep:
+    """Usable readings tagged with their ACTIVE interval, kept current under a workspace.
+
+    Intervals are kept by :class:`_IntervalUpkeep`. A micro-batch re-tags only its new
+    readings and, per machine whose intervals changed, the stored readings from the
+    earliest changed interval onward, against that machine's intervals that end after the
+    earliest reading re-tagged. Tags are upserted by reading offset; a reading that no
+    longer lies in an ACTIVE interval is withdrawn.
     """
-    upkeep = _IntervalUpkeep(spark, workspace)
-    readings = EpochTable(spark, f"{workspace}/rows/machine_values", SCHEMAS["machine_values"])
-    empty = _empty(spark, "machine_values")
-    schema = telemetry.active_readings_all(empty, upkeep.view.current(), period.as_of).schema
-    view = KeyedView(spark, f"{workspace}/result", schema)
-    names = ["machine_state", "machine_values"]
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
+    def __init__(self, spark: SparkSession, workspace: str, period: ReportPeriod):
+        self.as_of = period.as_of
+        self.upkeep = _IntervalUpkeep(spark, workspace)
+        self.readings = EpochTable(spark, f"{workspace}/rows/machine_values", SCHEMAS["machine_values"])
+        empty = _empty(spark, "machine_values")
+        self.view = KeyedView(spark, f"{workspace}/result", telemetry.active_readings_all(
+            empty, self.upkeep.view.current(), period.as_of).schema)
+
+    def update(self, batch: DataFrame, epoch_id: int,
+               use: Callable[[DataFrame, DataFrame], None] = lambda before, after: None) -> None:
+        """Store a batch of both tables and tag it. ``use`` gets the tags of the re-tagged
+        readings as they were before and as they are now."""
         batch = batch.persist()
         state = batch.filter(F.col(_TABLE) == F.lit("machine_state")).drop(_TABLE)
-        readings.write(batch.filter(F.col(_TABLE) == F.lit("machine_values")).drop(_TABLE), epoch_id)
-        changed = upkeep.update(state, epoch_id)
+        self.readings.write(batch.filter(F.col(_TABLE) == F.lit("machine_values")).drop(_TABLE), epoch_id)
+        changed = self.upkeep.update(state, epoch_id)
         kept = [batch, changed]
         try:
-            stored = readings.read().filter(F.col(EPOCH) <= F.lit(epoch_id))
+            stored = self.readings.read(epoch_id + 1)
             fresh = stored.filter(F.col(EPOCH) == F.lit(epoch_id)).drop(EPOCH)
             since = (changed.filter(F.col("timestamp").isNotNull()).groupBy("machine_id")
                      .agg((F.min(F.unix_millis("timestamp")) - F.lit(1000)).alias("_since")))
@@ -326,20 +328,58 @@ def stream_active_readings_all(spark: SparkSession, feeds: dict[str, str], works
             kept.append(retag)
             earliest = (retag.filter(F.col("timestamp").isNotNull()).groupBy("machine_id")
                         .agg(F.min("timestamp").alias("_earliest")))
-            marks = (upkeep.view.current().join(earliest, "machine_id")
+            marks = (self.upkeep.view.current().join(earliest, "machine_id")
                      .filter(F.col("next_timestamp").isNull()
                              | (F.unix_millis("next_timestamp") > F.col("_earliest") - F.lit(1000)))
                      .drop("_earliest"))
-            rows = (telemetry.active_readings_all(retag, marks, period.as_of)
-                    .withColumn(GROUP, F.col("offset").cast("string")))
-            view.replace(epoch_id, rows,
-                         retag.select(F.col("offset").cast("string").alias(GROUP)))
+            rows = telemetry.active_readings_all(retag, marks, self.as_of).persist()
+            kept.append(rows)
+            use(self.view.current(epoch_id).join(retag.select("offset").distinct(), "offset", "left_semi"), rows)
+            self.view.replace(epoch_id, rows.withColumn(GROUP, F.col("offset").cast("string")),
+                              retag.select(F.col("offset").cast("string").alias(GROUP)))
         finally:
             for df in reversed(kept):
                 df.unpersist()
 
-    stream = _tagged_feeds(spark, feeds, names, files_per_batch)
-    return _start(stream, handle, workspace, available_now, view.current)
+
+def stream_active_readings_all(spark: SparkSession, feeds: dict[str, str], workspace: str,
+                               period: ReportPeriod = PLANT_PERIOD, available_now: bool = True,
+                               files_per_batch: int = 1):
+    """Every usable reading tagged with its ACTIVE interval, kept current; see
+    :class:`_TagUpkeep` for how little each micro-batch re-tags."""
+    tags = _TagUpkeep(spark, workspace, period)
+    stream = _tagged_feeds(spark, feeds, ["machine_state", "machine_values"], files_per_batch)
+    return _start(stream, tags.update, workspace, available_now, tags.view.current)
+
+
+def stream_interval_reading_stats(spark: SparkSession, feeds: dict[str, str], workspace: str,
+                                  period: ReportPeriod = PLANT_PERIOD, available_now: bool = True,
+                                  files_per_batch: int = 1):
+    """Counts and numeric summaries per ACTIVE interval and property, kept current.
+
+    What is kept of an interval is how often each value was read in it. A micro-batch adds
+    its readings and takes out those that a late state row moved elsewhere, so minimum and
+    maximum are right after withdrawals too, and no interval is read again.
+    """
+    tags = _TagUpkeep(spark, workspace, period)
+    keys = ["interval_offset", "property", "machine_id", "value"]
+    schema = tags.view.current().select(*keys, F.lit(0).cast("long").alias("n")).schema
+
+    def summed(rows: DataFrame, *more: Column) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("n").alias("n"), *more).where("n <> 0")
+
+    changes = EpochTable(spark, f"{workspace}/value_counts", schema, merge=lambda rows: summed(rows, F.max(EPOCH).alias(EPOCH)))
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        def store(before: DataFrame, after: DataFrame) -> None:
+            moved = before.select(*keys, F.lit(-1).alias("n")).unionByName(after.select(*keys, F.lit(1).alias("n")))
+            changes.write(summed(moved), epoch_id)
+
+        tags.update(batch, epoch_id, store)
+
+    stream = _tagged_feeds(spark, feeds, ["machine_state", "machine_values"], files_per_batch)
+    return _start(stream, handle, workspace, available_now,
+                  lambda: telemetry.interval_value_stats(summed(changes.read())))
 
 
 def stream_part_activity(spark: SparkSession, feeds: dict[str, str], workspace: str,

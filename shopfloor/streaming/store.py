@@ -4,39 +4,76 @@ Structured Streaming replays a micro-batch after a failure with the same epoch
 id. Every write here goes to a folder named after that epoch and replaces it, so
 a replay rewrites the same rows instead of adding copies: exactly-once output on
 top of at-least-once execution. Readers list the epochs present and combine them.
+
+Tables whose rows replace or offset each other are merged now and then, so a reader has
+one summary of the older epochs and the few epochs since. A summary holds epochs that can't
+be replayed any more and is never changed; the epochs in it stay on disk, unread.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.sources.sinks import path_exists
+from shopfloor.sources.sinks import child_folders, path_exists
 
 EPOCH = "epoch"
 GROUP = "_group"
 PRESENT = "_present"
+_SUMMARY = "upto="
+#: Epochs since the last summary, in number and as a share of those in it, that call for a new one.
+SUMMARY_EPOCHS, SUMMARY_SHARE = 8, 0.25
 
 
 class EpochTable:
-    """A table whose rows are written per micro-batch, each in ``epoch=N``."""
+    """A table whose rows are written per micro-batch, each in ``epoch=N``.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    ``merge`` reduces the rows of several epochs to fewer that mean the same; without it
+    nothing is merged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 merge: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.merge = merge
 
     def write(self, df: DataFrame, epoch_id: int) -> None:
+        """Write an epoch. All epochs before it have ended, so those may be merged."""
         df.select(*[F.col(f.name) for f in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.path}/{EPOCH}={epoch_id}")
-
-    def read(self) -> DataFrame:
-        """All rows written so far, with the ``epoch`` they were written in."""
+        if self.merge:
+            _, upto, since = self._files(epoch_id)
+            if len(since) >= max(SUMMARY_EPOCHS, SUMMARY_SHARE * upto):
+                self.merge(self.read(epoch_id)).write.parquet(
+                    f"{self.path}-summaries/{_SUMMARY}{epoch_id - 1:012d}-{uuid.uuid4().hex}")
+
+    def _files(self, before: int | None) -> tuple[str | None, int, list[str]]:
+        """The latest summary of epochs ``before`` one, the last epoch in it, and the epochs since."""
+        summaries, upto = f"{self.path}-summaries", -1
+        newest = None
+        for name in child_folders(self.spark, summaries) if self.merge else []:
+            last = int(name.removeprefix(_SUMMARY).split("-")[0])
+            if last > upto and (before is None or last < before) and path_exists(self.spark, f"{summaries}/{name}/_SUCCESS"):
+                newest, upto = f"{summaries}/{name}", last
+        epochs = [int(name.split("=")[1]) for name in child_folders(self.spark, self.path)]
+        return newest, upto, [f"{self.path}/{EPOCH}={x}" for x in epochs if x > upto and (before is None or x < before)]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows written so far, or ``before`` an epoch, with the ``epoch`` they were
+        written in."""
         full = T.StructType(self.schema.fields + [T.StructField(EPOCH, T.LongType())])
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.path)
+        summary, _, since = self._files(before)
+        found = self.spark.read.schema(full).parquet(summary) if summary else None
+        if since:
+            recent = self.spark.read.schema(full).option("basePath", self.path).parquet(*since)
+            found = found.unionByName(recent) if summary else recent
+        return self.spark.createDataFrame([], full) if found is None else found
 
 
 class KeyedView:
@@ -52,7 +89,7 @@ class KeyedView:
         self.schema = schema
         self.log = EpochTable(spark, path, T.StructType(
             [T.StructField(GROUP, T.StringType())] + schema.fields
-            + [T.StructField(PRESENT, T.BooleanType())]))
+            + [T.StructField(PRESENT, T.BooleanType())]), merge=self._newest)
 
     def replace(self, epoch_id: int, rows: DataFrame, touched: DataFrame) -> None:
         """Replace the groups in ``touched`` (a frame of ``_group``) by ``rows``.
@@ -76,10 +113,10 @@ class KeyedView:
         """The view now, or as it was ``before`` an epoch. A micro-batch that builds on
         the view must ask for the latter: when it is replayed, its own epoch is present
         already and about to be replaced."""
-        log = self.log.read()
-        if before is not None:
-            log = log.filter(F.col(EPOCH) < F.lit(before))
+        return self._newest(self.log.read(before)).select(*[F.col(f.name) for f in self.schema.fields])
+
+    @staticmethod
+    def _newest(log: DataFrame) -> DataFrame:
+        """Of each group the rows of the epoch that wrote it last."""
         newest = log.groupBy(GROUP).agg(F.max(EPOCH).alias(EPOCH))
-        return (log.join(newest, [GROUP, EPOCH])
-                .filter(F.col(PRESENT))
-                .select(*[F.col(f.name) for f in self.schema.fields]))
+        return log.join(newest, [GROUP, EPOCH]).filter(F.col(PRESENT)).select(*log.columns)

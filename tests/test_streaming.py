@@ -7,10 +7,11 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopfloor.plans import accounts
 from shopfloor.sources.tables import SCHEMAS, read_table
-from shopfloor.streaming import jobs
+from shopfloor.streaming import jobs, store
 
 USERS = [(1, "ana", "ana@example.com", "h1", None, None, None),
          (2, "Bo", "Bo@Example.com", "h2", None, None, None)]
@@ -58,7 +59,7 @@ PUNCHES = {"timeclock_shifts": "id"}
 
 @pytest.mark.parametrize("job, tables", [
     (jobs.stream_recent_activity, {"machine_state": "offset"}), (jobs.stream_recent_data, TELEMETRY),
-    (jobs.stream_active_readings_all, TELEMETRY), (jobs.stream_number_shifts, PUNCHES),
+    (jobs.stream_active_readings_all, TELEMETRY), (jobs.stream_interval_reading_stats, TELEMETRY), (jobs.stream_number_shifts, PUNCHES),
     (jobs.stream_shift_segments, PUNCHES), (jobs.stream_shift_occupancy, PUNCHES)])
 def test_replayed_batch_changes_nothing(spark, sf0001, job, tables):
     folder = tempfile.mkdtemp(prefix="replay-")
@@ -71,3 +72,37 @@ def test_replayed_batch_changes_nothing(spark, sf0001, job, tables):
         os.remove(f"{commits}/{name}")
     assert first and rows() == first
     assert os.path.exists(f"{commits}/{last}")
+
+
+# Made-up telemetry: the late row at 40 ends the interval that began at 0 early.
+STATES = [[("m", "execution", "ACTIVE", 0, 1), ("m", "execution", "READY", 100_000, 2)], [("m", "execution", "READY", 40_000, 3)],
+          [("m", "execution", "ACTIVE", 60_000, 4)]]
+READINGS = [[("m", "temperature", "5", 10_000, 1), ("m", "temperature", "9", 50_000, 2), ("m", "program", "P1", 50_000, 3),
+             ("m", "temperature", "1", 70_000, 4)], [("m", "temperature", "5", 10_000, 1)], [("m", "temperature", " 7.5", 20_000, 5)]]
+
+
+def test_late_states_withdraw_readings_from_their_interval(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "SUMMARY_EPOCHS", 2)  # so that summaries are read as well
+    feeds = {name: f"{tmp_path}/{name}/*" for name in TELEMETRY}
+    seen = []
+    for i, parts in enumerate(zip(STATES, READINGS)):
+        for name, rows in zip(TELEMETRY, parts):
+            spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}/part-{i}")
+        found = jobs.stream_interval_reading_stats(spark, feeds, f"{tmp_path}/job").collect()
+        seen.append({(x.interval_offset, x.property): tuple(x)[3:] for x in found})
+    assert seen == [
+        {(1, "temperature"): (3, 3, 1.0, 9.0, 5.0), (1, "program"): (1, 0, None, None, None)},
+        {(1, "temperature"): (1, 1, 5.0, 5.0, 5.0)},
+        {(1, "temperature"): (2, 2, 5.0, 7.5, 6.25), (4, "temperature"): (1, 1, 1.0, 1.0, 1.0)}]
+    assert any("upto=" in x for x in os.listdir(f"{tmp_path}/job/value_counts-summaries"))
+
+
+def test_later_batches_read_a_summary_and_the_epochs_since(spark, tmp_path):
+    view = store.KeyedView(spark, f"{tmp_path}/view", T.StructType([T.StructField("x", T.LongType())]))
+    for epoch in range(30):
+        rows = spark.createDataFrame([("a", epoch), (str(epoch % 3), epoch)], "_group string, x long")
+        view.replace(epoch, rows, rows.unionByName(spark.createDataFrame([("b", 0)], rows.schema)))
+    assert sorted(x.x for x in view.current().collect()) == [27, 28, 29, 29]
+    assert sorted(x.x for x in view.current(before=12).collect()) == [9, 10, 11, 11]
+    summary, _, since = view.log._files(None)
+    assert len(since) <= 8 and spark.read.parquet(summary).count() == 4
