@@ -107,12 +107,29 @@ class WordTable(dict):
         self.values_of, self.known = values, known or {}
         self.most, self.most_bytes, self.bytes = most + len(self.known), most_bytes, 0
 
-    def admit(self, texts: Iterable[list]) -> None:
-        """After this, each word of the texts has a value."""
+    def _make_room(self) -> None:
         if len(self) > self.most or self.bytes > self.most_bytes:
             self.clear()
             self.update(self.known)
             self.bytes = 0
+
+    def look_up(self, texts: list[list]) -> list[list]:
+        """The values of each text's words, none of which may be None. Every word is looked
+        for once, which counts where the table is too large for the processor's caches."""
+        self._make_room()
+        found = [list(map(self.get, own)) for own in texts]
+        new = list({word for own, values in zip(texts, found) for word, value in zip(own, values) if value is None})
+        if not new:
+            return found
+        self.bytes += sum(map(len, new))
+        values_of = dict(zip(new, self.values_of(new)))
+        self.update(values_of)
+        return [[values_of[word] if value is None else value for word, value in zip(own, values)]
+                for own, values in zip(texts, found)]
+
+    def admit(self, texts: Iterable[list]) -> None:
+        """After this, each word of the texts has a value."""
+        self._make_room()
         new = list(set().union(*texts).difference(self))
         self.bytes += sum(map(len, new))
         self.update(zip(new, self.values_of(new)))

@@ -89,6 +89,7 @@ class WordEncoder:
         for x in words:
             (letters if PLAIN_WORD.fullmatch(x.decode()) else others).append(x)
         out = self._encode_others(others) if others else {}
+        letters.sort(key=bytes.isascii)  # texts of ASCII only are translated much faster
         groups = [letters[i:i + MERGED_TOGETHER] for i in range(0, len(letters), MERGED_TOGETHER)]
         for group, found in zip(groups, self.merges.encode_batch_fast(
                 [b" ".join(g).decode("latin-1").translate(self.letters) for g in groups], add_special_tokens=False)):
@@ -123,8 +124,10 @@ class WordEncoder:
                     cut[x] = stem, x[len(stem):]
         whole = [x for x in words if x not in cut] if cut else words
         wanted = set(whole).union(*cut.values())
-        known = self.words
-        known.update(self._encode([x for x in wanted if x not in known]))
+        known = {x: self.words[x] for pair in cut.values() for x in pair if x in self.words}
+        new = self._encode(list(wanted.difference(known)))
+        self.words.update([(x, new[x]) for pair in cut.values() for x in pair if x in new])
+        known |= new
         known.update([(x, known[stem] + known[end]) for x, (stem, end) in cut.items()])
         return list(map(known.__getitem__, words))
 
@@ -132,8 +135,7 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         with many_small_objects():
             words = [(x if any(s in x for s in self.special) else x.translate(LOWER_ASCII)).split() for x in texts]
-            self.words.admit(words)
-            return [b"".join(map(self.words.__getitem__, own)) for own in words]
+            return list(map(b"".join, self.words.look_up(words)))
 
 
 class TokenFileWriter:
