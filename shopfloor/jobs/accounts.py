@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.text import is_present
 from shopfloor.plans import accounts as plan
+from shopfloor.plans import guessing
 from shopfloor.sources.sinks import append_table, is_table, stage_table, workspace_dir, write_table
 from shopfloor.sources.tables import read_path, read_table
 
@@ -30,6 +31,10 @@ def resolve_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.resolve_users(read_table(spark, tables_dir, "logins"), _users(spark, tables_dir))
 
 
+def password_guessing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return guessing.password_guessing(read_table(spark, tables_dir, "logins"), _users(spark, tables_dir))
+
+
 def login_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.login_outcomes_daily(read_table(spark, tables_dir, "logins"),
                                      _users(spark, tables_dir))

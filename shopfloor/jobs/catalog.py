@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.jobs import accounts, archive, estimates, ingest, machine_history, refresh, telemetry, timeclock
+from shopfloor.jobs import accounts, archive, clocks, estimates, ingest, machine_history, refresh, telemetry, timeclock
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -60,6 +60,9 @@ REPORTS: dict[str, Job] = {
     "tool_cutting_time": machine_history.tool_cutting_time,
     "machine_timeline": machine_history.machine_timeline,
     "payroll_timesheets": timeclock.payroll_timesheets,
+    "production_runs": machine_history.production_runs,
+    "password_guessing": accounts.password_guessing,
+    "repair_telemetry_clocks": clocks.repair_telemetry_clocks,
     "report_archive": archive.report_archive,
     "stop_forecast": machine_history.stop_forecast,
     "refresh_plant_tables": refresh.refresh_plant_tables,

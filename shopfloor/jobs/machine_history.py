@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.plans import machine_history as plan
+from shopfloor.plans import production
 from shopfloor.plans.period import PLANT_PERIOD, ReportPeriod
 from shopfloor.plans.stop_forecast import stop_forecast as forecast
 from shopfloor.plans.telemetry import execution_intervals, merged_state_runs
@@ -44,3 +45,8 @@ def stop_forecast(spark: SparkSession, tables_dir: str, period: ReportPeriod = P
     """Forecasts for the last week of the period, learned from the time before."""
     return forecast(_staged_runs(spark, tables_dir), read_table(spark, tables_dir, "machine_values"),
                     period.start, period.end - dt.timedelta(days=7), period.end)
+
+
+def production_runs(spark: SparkSession, tables_dir: str, period: ReportPeriod = PLANT_PERIOD) -> DataFrame:
+    return production.production_runs(read_table(spark, tables_dir, "machine_state"),
+                                      read_table(spark, tables_dir, "machine_values"), period.start, period.end)
