@@ -39,7 +39,7 @@ from tokenizers import Tokenizer
 
 from shopfloor.llm.byte_bpe import tokenizer_path
 from shopfloor.llm.documents import (LOWER_ASCII, WordTable, kept_by_worker, many_small_objects,
-                                     map_batches, read_documents, row_key, text_bytes, text_slices)
+                                     map_batches, read_documents, text_bytes, text_slices)
 from shopfloor.sources.sinks import ensure_checkpoint_dir, workspace_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -216,8 +216,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, path: str | Non
         system.move(draft, name)
         yield {"part": [part], "path": [target], "n_tokens": [tokens]}
 
-    ordered = (docs.select("doc_id", "text", row_key(docs)).repartitionByRange("doc_id")
-               .sortWithinPartitions("doc_id", "row_key").select("doc_id", "text"))
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return map_batches(ordered, "part long, path string, n_tokens long", rows).checkpoint()
 
 
