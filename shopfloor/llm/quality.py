@@ -16,7 +16,6 @@ import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shopfloor.llm.documents import read_documents
@@ -65,8 +64,8 @@ def repeated_words(hashes: Column) -> Column:
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, the log of its share among ``trusted`` documents (``doc_id``)
     over its share in the corpus."""
-    chosen = (trusted.select("doc_id").distinct().withColumn("rank", F.row_number().over(W.orderBy(F.xxhash64("doc_id"), "doc_id")))
-              .where(F.col("rank") <= TRUSTED_DOCUMENTS).select("doc_id", F.lit(1).alias("trusted")))
+    chosen = (trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+              .select("doc_id", F.lit(1).alias("trusted")))
     counts = {x.bucket: (x.n, x.own) for x in
               (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")  # at most TRUSTED_DOCUMENTS ids
                .select("trusted", _hashes(F.col("text")).alias("hashes"))
