@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -35,13 +36,16 @@ ORDER, ALPHABET = 4, 2_000
 UNKNOWN = "und"
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
+#: The same where marks, such as the vowel signs of many scripts, belong to the letter before.
+_NO_MARKED_LETTERS = regex.compile(r"^\p{M}+|(?:[\W\d_]\p{M}*)+")
 _FACTOR = 0x9E3779B97F4A7C15
 
 
 def letters(word: bytes) -> str:
     """The lower-case letters of a word, other characters as single spaces around
     and between them; empty if there are none."""
-    found = _NO_LETTERS.sub(" ", word.decode().lower()).strip()
+    pattern = _NO_LETTERS if word.isascii() else _NO_MARKED_LETTERS
+    found = pattern.sub(" ", word.decode().lower()).strip()
     return f" {found} " if any(map(str.isalpha, found)) else ""
 
 

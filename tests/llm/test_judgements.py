@@ -1,5 +1,7 @@
+import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -142,3 +144,61 @@ def test_licences(make_docs, odd_docs, no_docs):
     assert (rows[3].labels, rows[3].score) == ("", 0.0)
     assert license_scan.scan_licenses(odd_docs).count() == odd_docs.count()
     assert license_scan.scan_licenses(no_docs).count() == 0
+
+
+def test_ordinary_strings_are_no_secrets(make_docs):
+    # made-up credential
+    words = ["docs/Guide2024/Chapter07/Figure3", "org/apache/commons/lang3/StringUtils", "getInternationalisedMessageKey",
+             "MAXIMUM_CONNECTION_POOL_SIZE", "src/main/resources/application", "test_rows_that_repeat_are_answered_alike"]
+    docs = [(i, f"see {x} there") for i, x in enumerate(words)]
+    assert {x.spans for x in secret_scan.scan_secrets(make_docs(docs)).collect()} == {""}
+    lone = make_docs([*docs, (99, "see rdM0q7OYmJ2cWTLLfPBxZ5kQ8vAh1NnzUe3GyKsw there")])
+    assert {x.doc_id: x.spans for x in secret_scan.scan_secrets(lone).collect() if x.spans} == {99: "random:4:44"}
+
+
+def test_spans_equal_those_of_python(make_docs):
+    draw = random.Random(17)
+    pieces = ["Token = '", "api_key:", "abcdef12", "AKIA" + "B7" * 8, "0f" * 12, " ", "é", "\n", '"', "x.y", "=", "\U0001F642"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(300)]
+    found = {x.doc_id: x for x in secret_scan.scan_secrets(make_docs(list(enumerate(texts)))).collect()}
+    for i, text in enumerate(texts):
+        spans = [(m.start(), k, m.end()) for k, (pattern, group, least) in enumerate(secret_scan.KINDS.values())
+                 for m in re.finditer(pattern, text) if len(m[group]) >= least]
+        listed = ",".join(f"{list(secret_scan.KINDS)[k]}:{start}:{end}" for start, k, end in sorted(spans))
+        assert found[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
+def test_time_grows_with_the_text_not_with_its_hits_squared(make_docs):
+    # made-up credentials
+    many = make_docs([(1, "token=abcdef12 " * 100_000)])
+    begin = time.monotonic()
+    assert secret_scan.scan_secrets(many).first().n_assign == 100_000
+    assert time.monotonic() - begin < 60
+
+
+def test_runs_that_touch_other_spans_are_left_out(spark):
+    draw = random.Random(19)
+
+    def spans(n):
+        cuts = sorted(draw.sample(range(2_000), 2 * n))
+        return list(zip(cuts[::2], cuts[1::2]))
+
+    rows = [(i, spans(draw.randrange(300)), spans(draw.randrange(30)) + spans(draw.randrange(9))) for i in range(50)]
+    span = "array<struct<start:bigint,end:bigint>>"
+    found = spark.createDataFrame(rows, f"i int, a {span}, b {span}").select("i", secret_scan.outside(F.col("a"), F.col("b")).alias("x"))
+    for x in found.collect():
+        _, a, b = rows[x.i]
+        assert [tuple(y) for y in x.x] == [y for y in a if not any(z[0] < y[1] and y[0] < z[1] for z in b)]
+
+
+def test_marks_stay_with_their_letters():
+    words = {"हिन्दी": " हिन्दी ", "ภาษาไทย!": " ภาษาไทย ", "e\u0301te\u0301": " e\u0301te\u0301 ", "a\u2764\ufe0fb": " a b ",
+             "\u0301a1b": " a b ", "Ünï_x": " ünï x ", "\u2764\ufe0f": "", "12": ""}
+    assert {x: language_id.letters(x.encode()) for x in words} == words
+
+
+def test_trusted_documents_are_bounded(make_docs, monkeypatch):
+    monkeypatch.setattr(quality, "TRUSTED_DOCUMENTS", 3)
+    docs = make_docs([(i, f"w{i} " * 100) for i in range(9)])
+    ratios = quality.likelihood_ratios(docs, docs.select("doc_id").union(docs.select("doc_id")))
+    assert sum(x > 0 for x in ratios) == 2 * 3  # a word and a pair of each
