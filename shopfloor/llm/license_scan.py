@@ -2,12 +2,14 @@
 
 The words of a template are ordered by how many documents of the corpus have them,
 rarest first. A block can hold the wanted share of a template only if it has one of
-its first few words, has enough words at all, and has enough left to match after
-each one found. These three tests drop nearly all blocks; the others are compared
-in full, so every block that meets the threshold is found and no other one.
+its first few words, has enough template words at all, and at each match enough words
+are left in both the block and the template. Blocks that fail a test are given up at
+once; the others are compared in full, so every block that meets the threshold is
+found and no other one.
 
 Blocks are twice as long as the template and start every template length, so each
-notice up to that length lies in one block as a whole. Null text counts as empty.
+notice up to that length lies in one block as a whole. Time grows with a text's
+length, however many notices and phrases it has. Null text counts as empty.
 Rows that repeat are answered alike. An empty table gives an empty result.
 """
 
@@ -60,37 +62,54 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_WORDS).split()
 
 
+def common_words(block: list[int], place: dict[int, int], least: int) -> int:
+    """How many of a template's words a block has, or 0 as soon as they can't reach ``least``.
+
+    ``block`` has the ranks of its words in ascending order, ``place`` the place of each
+    rank among the template's words in the same order."""
+    held = 0
+    for i, rank in enumerate(block):
+        if rank in place:
+            if held + min(len(block) - i, len(place) - place[rank]) < least:
+                return 0
+            held += 1
+    return held if held >= least else 0
+
+
 class TemplateJoin:
     """Finds the blocks of a text that hold ``threshold`` of a template's distinct words."""
 
     def __init__(self, templates: dict[str, str], threshold: float, frequency: dict[bytes, int]):
-        self.templates = []
-        for label, text in templates.items():
-            words = words_of(text.encode())
-            order = sorted(set(words), key=lambda x: (frequency.get(x, 0), x))
-            least = math.ceil(threshold * len(order) - 1e-9)
-            self.templates.append((label, len(words), {x: i for i, x in enumerate(order)}, least,
-                                   frozenset(order[:len(order) - least + 1])))
-        self.firsts = frozenset().union(*(x[4] for x in self.templates))
+        texts = {label: words_of(text.encode()) for label, text in templates.items()}
+        order = sorted({x for words in texts.values() for x in words}, key=lambda x: (frequency.get(x, 0), x))
+        self.ranks, self.templates = {x: i for i, x in enumerate(order)}, []
+        for label, words in texts.items():
+            own = sorted({self.ranks[x] for x in words})
+            least = math.ceil(threshold * len(own) - 1e-9)
+            self.templates.append((label, len(words), {x: i for i, x in enumerate(own)}, least,
+                                   frozenset(own[:len(own) - least + 1])))
+        self.firsts = frozenset(order[i] for x in self.templates for i in x[4])
 
     def find(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
         """Label, first and last matching word, and share held, for each block."""
-        found, present = [], self.firsts.intersection(words)
+        found, present = [], {self.ranks[x] for x in self.firsts.intersection(words)}
+        hits = [(i, self.ranks[x]) for i, x in enumerate(words) if x in self.ranks] if present else []
         for label, length, place, least, first in self.templates:
-            if len(words) < least or first.isdisjoint(present):
+            if first.isdisjoint(present):
                 continue
-            hits = [(i, place[x]) for i, x in enumerate(words) if x in place]
-            begin = 0
+            begin = end = 0
             for start in range(0, max(1, len(words) - length), length):
                 while begin < len(hits) and hits[begin][0] < start:
                     begin += 1
-                end = begin
                 while end < len(hits) and hits[end][0] < start + 2 * length:
                     end += 1
-                held = sorted({rank for _, rank in hits[begin:end]})
-                # after each match, what is left of the template must still suffice
-                if len(held) >= least and all(n + len(place) - rank >= least for n, rank in enumerate(held[:least])):
-                    found.append((label, hits[begin][0], hits[end - 1][0], len(held) / len(place)))
+                block = {rank for _, rank in hits[begin:end]}
+                if len(block) < least or first.isdisjoint(block):
+                    continue
+                held = common_words(sorted(block), place, least)
+                if held:
+                    own = [i for i, rank in hits[begin:end] if rank in place]
+                    found.append((label, own[0], own[-1], held / len(place)))
         return found
 
 
@@ -99,10 +118,11 @@ def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[str
     found, text = [], b" " + b" ".join(words) + b" "
     for phrase, label in phrases.items():
         wanted = b" " + phrase.encode() + b" "
-        at = text.find(wanted)
+        at, counted, word = text.find(wanted), 0, 0
         while at >= 0:
-            found.append((label, text.count(b" ", 0, at)))
-            at = text.find(wanted, at + 1)
+            word += text.count(b" ", counted, at)
+            found.append((label, word))
+            counted, at = at, text.find(wanted, at + 1)
     return sorted(found, key=lambda x: x[1])
 
 

@@ -202,3 +202,49 @@ def test_trusted_documents_are_bounded(make_docs, monkeypatch):
     docs = make_docs([(i, f"w{i} " * 100) for i in range(9)])
     ratios = quality.likelihood_ratios(docs, docs.select("doc_id").union(docs.select("doc_id")))
     assert sum(x > 0 for x in ratios) == 2 * 3  # a word and a pair of each
+
+
+def test_blocks_are_given_up_when_too_few_words_are_left():
+    template = {rank: i for i, rank in enumerate(range(0, 20, 2))}  # ten words, others between them
+
+    class Watched(list):
+        """Notes how far it is read."""
+        def __iter__(self):
+            for self.read, x in enumerate(list.__iter__(self), 1):
+                yield x
+
+    block = Watched([0, 1, 3, 5, 7, 9, 11, 13, 14, 16, 18])
+    assert license_scan.common_words(block, template, 8) == 0 and block.read == 9 < len(block)
+    short = Watched([1, 3, 5, 6, 8, 10])
+    assert license_scan.common_words(short, template, 4) == 0 and short.read == 4
+    assert license_scan.common_words([0, 1, 2, 4, 6], template, 4) == 4
+
+
+def test_several_templates_are_found_as_by_comparing_in_full():
+    draw = random.Random(23)
+    templates = {k: " ".join(f"t{draw.randrange(40)}" for _ in range(n)) for k, n in (("x", 12), ("y", 25), ("z", 30))}
+    join = license_scan.TemplateJoin(templates, 0.6, {f"t{i}".encode(): draw.randrange(5) for i in range(40)})
+    total = 0
+    for _ in range(300):
+        words = [f"t{draw.randrange(60)}".encode() for _ in range(draw.randrange(200))]
+        wanted = []
+        for label, text in templates.items():
+            own, n = set(text.encode().split()), len(text.split())
+            for start in range(0, max(1, len(words) - n), n):
+                at = [i for i in range(start, min(start + 2 * n, len(words))) if words[i] in own]
+                if len({words[i] for i in at}) >= 0.6 * len(own) - 1e-9:
+                    wanted.append((label, at[0], at[-1], len({words[i] for i in at}) / len(own)))
+        assert join.find(words) == wanted
+        total += len(wanted)
+    assert total > 50
+
+
+def test_phrases_are_found_where_python_finds_them():
+    draw = random.Random(29)
+    for _ in range(300):
+        words = draw.choices([b"cc", b"by", b"mit", b"license", b"apache", b"x"], k=draw.randrange(80))
+        wanted = [(label, i) for i in range(len(words)) for phrase, label in license_scan.PHRASES.items()
+                  if words[i:i + len(phrase.split())] == phrase.encode().split()]
+        assert license_scan.phrase_places(words, license_scan.PHRASES) == wanted
+    many = license_scan.phrase_places([b"cc", b"by"] * 300_000, license_scan.PHRASES)
+    assert many[-1] == ("cc-by", 599_998)
