@@ -1,11 +1,12 @@
-"""The nightly load: new deliveries into the stored tables, derived tables rebuilt.
+"""The nightly load: new deliveries into the stored tables, derived tables brought up to date.
 
 The store is a folder of tables:
 
 * ``machine_state``, ``machine_values`` and ``timeclock_shifts`` are merged as
   ``sources.ingest`` describes, each with its quarantine beside it.
 * ``machine_execution_state`` and ``timeclock_shifts_count`` get a new version in each
-  run, since no stored file is ever rewritten. Older versions are the owner's to delete.
+  run, with the machines and employees whose rows changed (``sources.versions``). No
+  stored file is ever rewritten.
 * ``users`` holds the accounts from before the first run.
 * ``registrations`` holds the answers to registration requests, a version for each run
   that had new ones. An accepted answer is the new account, so one write stores both:
@@ -25,25 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.plans.accounts import accepted_accounts, register_users
-from shopfloor.plans.telemetry import execution_intervals
+from shopfloor.plans.telemetry import EXECUTION, execution_intervals
 from shopfloor.plans.timeclock import number_shifts
 from shopfloor.sources import ingest
-from shopfloor.sources.sinks import child_folders, path_exists, workspace_dir, write_table
+from shopfloor.sources.sinks import workspace_dir
 from shopfloor.sources.tables import read_table, table_path
+from shopfloor.sources.versions import add_version, read_groups, refresh_groups, versions
 
-_VERSION = "version="
-
-
-def versions(spark: SparkSession, folder: str) -> list[str]:
-    """The versions of a table whose write ended, oldest first."""
-    found = [f"{folder}/{name}" for name in child_folders(spark, folder) if name.startswith(_VERSION)]
-    return [path for path in found if path_exists(spark, f"{path}/_SUCCESS")]
-
-
-def _add_version(df: DataFrame, folder: str) -> None:
-    taken = [int(name.removeprefix(_VERSION)) for name in child_folders(df.sparkSession, folder)
-             if name.startswith(_VERSION)]
-    write_table(df, f"{folder}/{_VERSION}{max(taken, default=-1) + 1:08d}")
+#: The derived tables: the column whose groups are built by themselves.
+DERIVED = {"machine_execution_state": "machine_id", "timeclock_shifts_count": "employee_id"}
 
 
 def read_accounts(spark: SparkSession, store: str) -> DataFrame:
@@ -54,19 +45,27 @@ def read_accounts(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_derived(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """The latest version of ``machine_execution_state`` or ``timeclock_shifts_count``."""
-    return spark.read.parquet(versions(spark, f"{store}/{name}")[-1])
+    """The current ``machine_execution_state`` or ``timeclock_shifts_count``."""
+    return read_groups(spark, DERIVED[name], f"{store}/{name}")
+
+
+def _derive(store: str, state: DataFrame, punches: DataFrame) -> None:
+    """Build the derived tables anew for machines with more rows and employees with other punches."""
+    refresh_groups(state.where(F.col("property") == EXECUTION), DERIVED["machine_execution_state"], F.count(F.lit(1)),
+                   execution_intervals, f"{store}/machine_execution_state")
+    refresh_groups(punches, DERIVED["timeclock_shifts_count"], F.bit_xor(F.xxhash64("id", "date_start", "date_stop")),
+                   number_shifts, f"{store}/timeclock_shifts_count")
 
 
 def _register(spark: SparkSession, tables_dir: str, store: str) -> None:
     if not versions(spark, f"{store}/users"):
-        _add_version(read_table(spark, tables_dir, "users"), f"{store}/users")
+        add_version(read_table(spark, tables_dir, "users"), f"{store}/users")
     requests, answers = read_table(spark, tables_dir, "signups"), versions(spark, f"{store}/registrations")
     if answers:
         answered = spark.read.parquet(*answers).select("request_id")
         requests = requests.join(answered, "request_id", "left_anti")
     if not requests.isEmpty():
-        _add_version(register_users(requests, read_accounts(spark, store)), f"{store}/registrations")
+        add_version(register_users(requests, read_accounts(spark, store)), f"{store}/registrations")
 
 
 def refresh_plant_tables(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -86,9 +85,8 @@ def refresh_plant_tables(spark: SparkSession, tables_dir: str, store: str | None
     stored = {name: ingest.read_telemetry_table(spark, f"{store}/{name}", name)
               for name in ("machine_state", "machine_values")}
     stored["timeclock_shifts"] = ingest.read_punch_table(spark, f"{store}/timeclock_shifts")
-    _add_version(execution_intervals(stored["machine_state"]), f"{store}/machine_execution_state")
-    _add_version(number_shifts(stored["timeclock_shifts"]), f"{store}/timeclock_shifts_count")
-    for name in ("machine_execution_state", "timeclock_shifts_count"):
+    _derive(store, stored["machine_state"], stored["timeclock_shifts"])
+    for name in DERIVED:
         stored[name] = read_derived(spark, store, name)
     _register(spark, tables_dir, store)
     stored["users"] = read_accounts(spark, store)

@@ -3,7 +3,9 @@
 Telemetry is merged by ``offset``: a delivery whose offset is already stored adds
 nothing, so repeated deliveries, reruns and a rerun after a crash in the middle
 of a write all leave one row per offset. The stored table is partitioned by
-``property``, so queries on one property read only its folder.
+``property``, so queries on one property read only its folder, and then by ranges of
+offsets, so a load compares its rows with those ranges alone that it has offsets in.
+Offsets grow in arrival order: new deliveries leave the older files unread.
 
 Punches are upserted by ``id`` with a merge-on-read log: each load appends its
 rows as a new numbered batch, and the current table is the latest copy of each
@@ -32,6 +34,9 @@ from shopfloor.sources.tables import SCHEMAS, read_order, read_path
 TELEMETRY_REQUIRED = ["machine_id", "property", "offset"]
 PUNCH_REQUIRED = ["id", "date_start"]
 _BATCH = "load_batch"
+#: Offsets in one range of a stored telemetry table, as a power of two.
+OFFSET_RANGE_BITS = 27
+_RANGE = "offset_range"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -60,7 +65,12 @@ def _quarantine(bad: DataFrame, quarantine_path: str, source: str) -> int:
 
 def read_telemetry_table(spark: SparkSession, table_path: str, name: str = "machine_state") -> DataFrame:
     """The stored telemetry table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path)
+    return _with_ranges(spark, table_path, name).drop(_RANGE)
+
+
+def _with_ranges(spark: SparkSession, table_path: str, name: str) -> DataFrame:
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField(_RANGE, T.LongType())])
+    return spark.read.schema(schema).parquet(table_path).select(*schema.names)
 
 
 def ingest_telemetry(spark: SparkSession, source_path: str, table_path: str,
@@ -70,19 +80,21 @@ def ingest_telemetry(spark: SparkSession, source_path: str, table_path: str,
     Reads ``source_path`` with the declared schema, quarantines rows lacking
     machine_id, property or offset, keeps one row per offset (copies are
     identical), drops offsets already stored and appends the rest partitioned by
-    property. Running it twice, or on the input split into batches in any order,
+    property and range of offsets. Running it twice, or on the input split into batches in any order,
     gives the same table.
     """
     raw = read_path(spark, source_path, name)
     good, bad = _split_required(raw, TELEMETRY_REQUIRED)
     quarantined = _quarantine(bad, quarantine_path, source_path)
-    fresh = good.distinct()
+    fresh = good.distinct().withColumn(_RANGE, F.shiftright("offset", OFFSET_RANGE_BITS))
     if path_exists(spark, table_path):
-        stored = read_telemetry_table(spark, table_path, name).select("offset")
+        # one number for each 2 ** OFFSET_RANGE_BITS offsets at most
+        ranges = [x[0] for x in good.select(F.shiftright("offset", OFFSET_RANGE_BITS)).distinct().collect()]
+        stored = _with_ranges(spark, table_path, name).where(F.col(_RANGE).isin(ranges)).select("offset")
         fresh = fresh.join(stored, "offset", "left_anti")
     written = Observation()
-    append_table(fresh.select(*[f.name for f in SCHEMAS[name].fields])
-                 .observe(written, F.count(F.lit(1)).alias("rows")), table_path, partition_by=["property"])
+    append_table(fresh.select(*SCHEMAS[name].names, _RANGE)
+                 .observe(written, F.count(F.lit(1)).alias("rows")), table_path, partition_by=["property", _RANGE])
     return IngestResult(table_path, quarantine_path, written.get["rows"], quarantined)
 
 

@@ -96,3 +96,30 @@ def test_loads_go_on_after_a_first_write_that_stopped(spark, odd):
     os.makedirs(f"{where}/s/_temporary/0")
     first = ingest.ingest_telemetry(spark, f"{odd}/machine_state.parquet", f"{where}/s", f"{where}/q")
     assert first.written == ingest.read_telemetry_table(spark, f"{where}/s").count() > 0
+
+
+def test_new_offsets_leave_older_files_unread(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "OFFSET_RANGE_BITS", 4)
+    where = _fresh()
+
+    def load(name, start, end):
+        (spark.range(start, end).select(F.lit("m").alias("machine_id"), F.lit("execution").alias("property"),
+                                        F.lit("ACTIVE").alias("value"), F.col("id").alias("timestamp"), F.col("id").alias("offset"))
+         .write.parquet(f"{where}/{name}"))
+        return ingest.ingest_telemetry(spark, f"{where}/{name}", f"{where}/t", f"{where}/q").written
+
+    assert load("first", 0, 40) == 40
+    old = [f"{folder}/{name}" for folder, _, names in os.walk(f"{where}/t") if folder.endswith("=0") for name in names
+           if name.endswith(".parquet")]
+    kept = {path: open(path, "rb").read() for path in old}
+    for path in old:  # whoever reads these now fails
+        with open(path, "wb") as f:
+            f.write(b"no table")
+        if os.path.exists(crc := f"{os.path.dirname(path)}/.{os.path.basename(path)}.crc"):
+            os.remove(crc)
+    assert old and load("second", 35, 60) == 20
+    for path, data in kept.items():
+        with open(path, "wb") as f:
+            f.write(data)
+    assert load("third", 0, 61) == 1
+    assert ingest.read_telemetry_table(spark, f"{where}/t").select("offset").distinct().count() == 61

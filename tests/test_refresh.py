@@ -1,9 +1,14 @@
 """The nightly load: reruns and runs that stopped end with the same tables."""
 
 import os
+import shutil
+
+from pyspark.sql import functions as F
 
 from shopfloor.jobs import accounts, refresh, telemetry, timeclock
 from shopfloor.plans.accounts import accepted_accounts
+from shopfloor.sources.tables import read_table
+from shopfloor.sources.versions import versions
 
 
 def _rows(df):
@@ -43,3 +48,19 @@ def test_stored_tables_hold_what_the_reports_define(spark, odd, tmp_path):
     judged = accounts.register_users(spark, odd)
     added = refresh.read_accounts(spark, store).subtract(accounts.read_table(spark, odd, "users"))
     assert _rows(added) == _rows(accepted_accounts(judged))
+
+
+def test_one_changed_machine_is_derived_alone(spark, odd, tmp_path):
+    store, tables = str(tmp_path / "store"), str(tmp_path / "tables")
+    refresh.refresh_plant_tables(spark, odd, store)
+    shutil.copytree(odd, tables, ignore=shutil.ignore_patterns("machine_state*"))
+    state = read_table(spark, odd, "machine_state")
+    machine, last = state.where("machine_id is not null").agg(F.min("machine_id"), F.max("offset")).first()
+    more = state.where((F.col("machine_id") == machine) & (F.col("property") == "execution")).limit(1)
+    state.unionByName(more.withColumn("offset", F.lit(last + 1))).write.parquet(f"{tables}/machine_state.parquet")
+    refresh.refresh_plant_tables(spark, tables, store)
+    written = spark.read.parquet(versions(spark, f"{store}/machine_execution_state")[-1])
+    assert [x.machine_id for x in written.select("machine_id").distinct().collect()] == [machine]
+    assert spark.read.parquet(versions(spark, f"{store}/timeclock_shifts_count")[-1]).isEmpty()
+    whole = telemetry.execution_intervals(spark, tables).where("machine_id is not null")
+    assert _rows(refresh.read_derived(spark, store, "machine_execution_state")) == _rows(whole)
