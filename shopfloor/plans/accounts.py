@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from shopfloor.functions.temporal import utc_date
 from shopfloor.functions.text import is_present, normalized_key
 from shopfloor.operators import scan
+from shopfloor.operators.components import connected_components
+from shopfloor.operators.lookup import join_single
 from shopfloor.plans.period import REQUEST_SCAN_WIDTH
-from shopfloor.sources.sinks import ensure_checkpoint_dir
 
 ACCOUNT_COLUMNS = ["id", "username", "email", "password", "first_name", "last_name",
                    "middle_name"]
@@ -277,38 +278,16 @@ def users_key_conflicts(users: DataFrame) -> DataFrame:
             .select("kind", "norm", "ids", (F.col("_n") > F.col("_distinct")).alias("exact")))
 
 
-def user_identity_clusters(users: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def user_identity_clusters(users: DataFrame) -> DataFrame:
     """Connected groups of accounts linked by a normalized email or username.
 
-    Min-label propagation: every account starts labelled with its own id; each
-    round, every key takes the smallest label of its accounts and every account
-    the smallest label of its keys. Rounds repeat until no label changes, which
-    takes as many rounds as the longest chain of links. Each round is two partial
-    aggregates and two joins, and the labels are checkpointed to the shared
-    checkpoint folder so lineage stays short. ``cluster_id`` is the smallest id
-    of the group.
+    Each account is linked to the first one with the same key, so a key that very many
+    share gives one link for each. ``cluster_id`` is the smallest id of the group.
     """
-    spark = users.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = (_normalized_keys(users)
-             .select("id", F.concat_ws(":", "kind", "norm").alias("node")).distinct())
-    labels = users.select("id", F.col("id").alias("label")).distinct()
-    rounds = 0
-    while True:
-        rounds += 1
-        node_label = (edges.join(labels, "id").groupBy("node")
-                      .agg(F.min("label").alias("node_label")))
-        offered = (edges.join(node_label, "node").groupBy("id")
-                   .agg(F.min("node_label").alias("offered")))
-        updated = (labels.join(offered, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offered", "label")).alias("label")))
-        if rounds % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "id")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"),
-                                              "cluster_size")
+    keys = _normalized_keys(users).select("id", F.concat_ws(":", "kind", "norm").alias("shared"))
+    firsts = keys.groupBy("shared").agg(F.min("id").alias("first"))
+    roots = connected_components(join_single(keys, firsts, "shared").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    clusters = (users.select("id").distinct().join(roots.withColumnRenamed("node", "id"), "id", "left")
+                .select("id", F.coalesce("root", "id").alias("cluster_id")))
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return join_single(clusters, sizes, "cluster_id").select("id", "cluster_id", "cluster_size")

@@ -52,6 +52,13 @@ def test_identity_clusters_match_union_find(spark, odd):
     assert got == want
 
 
+def test_long_chains_of_accounts_are_one_cluster(spark):
+    chain = spark.range(300).selectExpr("id", "concat('U', id div 2) AS username", "concat(' u', (id + 1) div 2, '@x ') AS email")
+    rows = accounts.user_identity_clusters(chain.union(spark.sql("SELECT 900L, CAST(NULL AS STRING), CAST(NULL AS STRING)"))).collect()
+    assert {(x.cluster_id, x.cluster_size) for x in rows if x.id < 900} == {(0, 300)}
+    assert [(x.cluster_id, x.cluster_size) for x in rows if x.id == 900] == [(900, 1)]
+
+
 USER_DDL = ("id bigint, username string, email string, password string, first_name string, "
             "last_name string, middle_name string")
 
