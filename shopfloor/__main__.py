@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import datetime as dt
 import inspect
 import os
 import sys
@@ -21,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from shopfloor.functions.temporal import parse_instant
 from shopfloor.jobs.catalog import REPORTS
-from shopfloor.plans.period import PLANT_PERIOD, ReportPeriod
+from shopfloor.plans.period import ReportPeriod, period_until
 from shopfloor.sources.sinks import write_json_lines, write_table
 from shopfloor.sources.tables import read_table
 from shopfloor.streaming import jobs as streams
@@ -55,27 +56,26 @@ def _session(master: str | None) -> SparkSession:
 
 
 def _add_period(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--from", dest="start", type=parse_instant, help="start of the reporting period (UTC if no zone is given)")
-    parser.add_argument("--to", dest="end", type=parse_instant, help="its end, which also closes what is still open")
+    parser.add_argument("--from", dest="start", type=parse_instant, help="start of the reporting period (UTC if no zone is given); four weeks before its end by default")
+    parser.add_argument("--to", dest="end", type=parse_instant, help="its end, which also closes what is still open; now by default")
     parser.add_argument("--bucket-minutes", type=int, help="length of the report's time buckets")
 
 
 def _period(args: argparse.Namespace, job, parser: argparse.ArgumentParser) -> dict[str, ReportPeriod]:
-    """The job's ``period`` argument where any of its options is given."""
+    """The job's ``period`` argument, if it has one."""
     given = {}
     if args.start:
         given |= {"start": args.start, "occupancy_start": args.start}
-    if args.end:
-        given |= {"end": args.end, "snapshot_at": args.end}
     if args.bucket_minutes is not None:
         given["bucket_minutes"] = args.bucket_minutes
-    if not given:
-        return {}
     if "period" not in inspect.signature(job).parameters:
-        parser.error(f"{args.name} covers its whole tables and takes no period")
-    period = dataclasses.replace(PLANT_PERIOD, **given)
+        if given or args.end:
+            parser.error(f"{args.name} covers its whole tables and takes no period")
+        return {}
+    end = args.end or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    period = dataclasses.replace(period_until(end), **given)
     if period.start >= period.end:
-        parser.error("the period ends before it starts: give both --from and --to")
+        parser.error("the period ends before it starts")
     return {"period": period}
 
 

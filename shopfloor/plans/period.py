@@ -47,3 +47,9 @@ PLANT_PERIOD = ReportPeriod(
     occupancy_start=dt.datetime(2026, 10, 26, tzinfo=UTC),
     snapshot_at=dt.datetime(2026, 11, 1, 6, tzinfo=UTC),
 )
+
+
+def period_until(end: dt.datetime) -> ReportPeriod:
+    """The four weeks up to ``end``; staff occupancy covers the last two of them."""
+    return ReportPeriod(start=end - dt.timedelta(days=28), end=end,
+                        occupancy_start=end - dt.timedelta(days=14), snapshot_at=end)
