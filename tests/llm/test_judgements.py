@@ -248,3 +248,19 @@ def test_phrases_are_found_where_python_finds_them():
         assert license_scan.phrase_places(words, license_scan.PHRASES) == wanted
     many = license_scan.phrase_places([b"cc", b"by"] * 300_000, license_scan.PHRASES)
     assert many[-1] == ("cc-by", 599_998)
+
+
+def test_quality_counts_equal_those_of_python(make_docs):
+    draw = random.Random(31)
+    pieces = ["a", "b", "é#", "<c>", "a b c d e f", " ", " ", "\n", "\n", "\t", " ", "\U0001F642", "$"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(80))) for _ in range(400)]
+    docs = make_docs(list(enumerate(texts)))
+    for x in quality.judge_quality(docs, docs.limit(0).select("doc_id")).collect():
+        words = re.findall(quality.WORD, texts[x.doc_id])
+        lines = [line for line in texts[x.doc_id].split("\n") if re.search(quality.WORD, line)]
+        windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+        repeated = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(5)}
+        wanted = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", texts[x.doc_id])),
+                  len(lines) - len(set(lines)), len(repeated))
+        assert (x.n_words, x.word_chars, x.n_symbols, x.n_dup_lines, x.n_repeat_words) == wanted
+        assert x.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
