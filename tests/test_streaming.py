@@ -106,3 +106,20 @@ def test_later_batches_read_a_summary_and_the_epochs_since(spark, tmp_path):
     assert sorted(x.x for x in view.current(before=12).collect()) == [9, 10, 11, 11]
     summary, _, since = view.log._files(None)
     assert len(since) <= 8 and spark.read.parquet(summary).count() == 4
+
+
+# Made-up telemetry of one machine; its clock was not set yet when it sent the last state.
+HOUR = [("m", "execution", "ACTIVE" if i % 2 else "READY", 1_790_000_000_000 + i * 60_000, i) for i in range(60)]
+UNSET = [("m", "execution", "READY", 946_684_800_000, 60)]
+
+
+def test_a_row_from_an_unset_clock_leaves_other_rows_alone(spark, tmp_path):
+    feeds = {name: f"{tmp_path}/{name}/*" for name in TELEMETRY}
+    readings = [("m", "temperature", str(i), t + 5_000, i) for *_, t, i in HOUR]
+    for i, (states, values) in enumerate([(HOUR, readings), (UNSET, [("m", "temperature", "1", 946_684_900_000, 60)])]):
+        spark.createDataFrame(states, SCHEMAS["machine_state"]).coalesce(1).write.parquet(f"{tmp_path}/machine_state/part-{i}")
+        spark.createDataFrame(values, SCHEMAS["machine_values"]).coalesce(1).write.parquet(f"{tmp_path}/machine_values/part-{i}")
+        found = jobs.stream_active_readings_all(spark, feeds, f"{tmp_path}/job")
+    assert {(x.offset, x.interval_offset) for x in found.collect()} == {(i, i) for i in range(1, 60, 2)}
+    written = {name: spark.read.parquet(f"{tmp_path}/job/{name}/rows/epoch=1").count() for name in ("readings", "intervals")}
+    assert written == {"readings": 1, "intervals": 1}
