@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.plans import accounts
+from shopfloor.plans import accounts, timeclock
 from shopfloor.sources.tables import SCHEMAS, read_table
 from shopfloor.streaming import jobs, store
 
@@ -123,3 +123,25 @@ def test_a_row_from_an_unset_clock_leaves_other_rows_alone(spark, tmp_path):
     assert {(x.offset, x.interval_offset) for x in found.collect()} == {(i, i) for i in range(1, 60, 2)}
     written = {name: spark.read.parquet(f"{tmp_path}/job/{name}/rows/epoch=1").count() for name in ("readings", "intervals")}
     assert written == {"readings": 1, "intervals": 1}
+
+
+# Made-up punches of two employees; the later ones correct, bridge and hand over earlier ones.
+def _punch(i, employee, start, stop):
+    return i, employee, T0 + dt.timedelta(hours=start), T0 + dt.timedelta(hours=stop)
+
+
+PUNCHED = [[_punch(1, 7, 0, 1), _punch(2, 7, 10, 11), _punch(3, 7, 20, 21), _punch(4, 8, 0, 1), _punch(5, None, 0, 1)],
+           [_punch(6, 7, 14, 17)], [_punch(4, 7, 30, 31), _punch(5, 8, 2, 3)]]
+
+
+def test_late_punches_renumber_only_what_follows_them(spark, tmp_path):
+    latest = {}
+    for i, rows in enumerate(PUNCHED):
+        latest |= {x[0]: x for x in rows}
+        spark.createDataFrame(rows, SCHEMAS["timeclock_shifts"]).coalesce(1).write.parquet(f"{tmp_path}/punches/part-{i}")
+        got = jobs.stream_number_shifts(spark, {"timeclock_shifts": f"{tmp_path}/punches/*"}, f"{tmp_path}/job")
+        want = timeclock.number_shifts(spark.createDataFrame(list(latest.values()), SCHEMAS["timeclock_shifts"]))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    written = [{x.id for x in spark.read.parquet(f"{tmp_path}/job/numbered/rows/epoch={i}").collect()} for i in range(3)]
+    assert written == [{1, 2, 3, 4, 5}, {3, 6}, {4, 5}]
+    assert not os.path.exists(f"{tmp_path}/job/rows")  # punches are stored once
