@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.plans import accounts, timeclock
+from shopfloor.plans import accounts, telemetry, timeclock
 from shopfloor.sources.tables import SCHEMAS, read_table
 from shopfloor.streaming import jobs, store
 
@@ -145,3 +145,12 @@ def test_late_punches_renumber_only_what_follows_them(spark, tmp_path):
     written = [{x.id for x in spark.read.parquet(f"{tmp_path}/job/numbered/rows/epoch={i}").collect()} for i in range(3)]
     assert written == [{1, 2, 3, 4, 5}, {3, 6}, {4, 5}]
     assert not os.path.exists(f"{tmp_path}/job/rows")  # punches are stored once
+
+
+def test_an_unset_clock_brings_in_one_more_day_of_intervals(spark):
+    day, t0 = 86_400_000, 1_789_948_800_000  # midnight UTC
+    states = [("m", "execution", "ACTIVE", t0 + i * day // 4 + 1, i) for i in range(40)]  # ten made-up days
+    intervals = telemetry.execution_intervals(spark.createDataFrame(states, SCHEMAS["machine_state"]))
+    readings = spark.createDataFrame([("m", 946_684_800_000), ("m", t0 + 8 * day + day // 2)], "machine_id string, _t_ms long")
+    near = {x.offset for x in jobs._TagUpkeep._around(readings, intervals).collect()}
+    assert near == {*range(3, 40, 4), 32, 33, 34}  # the last of each day goes on into the next
