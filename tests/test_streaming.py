@@ -1,6 +1,7 @@
 """Registration as a stream: answers and appended accounts equal the batch rule,
 across micro-batches, a stop and a restart, and a copy of a request arriving later."""
 
+import dataclasses
 import datetime as dt
 import os
 import tempfile
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.plans import accounts, telemetry, timeclock
+from shopfloor.plans.period import PLANT_PERIOD
 from shopfloor.sources.tables import SCHEMAS, read_table
 from shopfloor.streaming import jobs, store
 
@@ -147,6 +149,17 @@ def test_late_punches_renumber_only_what_follows_them(spark, tmp_path):
     assert not os.path.exists(f"{tmp_path}/job/rows")  # punches are stored once
 
 
+def test_segments_follow_late_punches(spark, tmp_path):
+    period, latest = dataclasses.replace(PLANT_PERIOD, end=T0 + dt.timedelta(hours=32)), {}
+    for i, rows in enumerate(PUNCHED):
+        latest |= {x[0]: x for x in rows}
+        spark.createDataFrame(rows, SCHEMAS["timeclock_shifts"]).coalesce(1).write.parquet(f"{tmp_path}/punches/part-{i}")
+        got = jobs.stream_shift_segments(spark, {"timeclock_shifts": f"{tmp_path}/punches/*"}, f"{tmp_path}/job", period)
+        punches = spark.createDataFrame(list(latest.values()), SCHEMAS["timeclock_shifts"])
+        want = timeclock.shift_segments(timeclock.number_shifts(punches), max_ts=period.end)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
+
+
 def test_an_unset_clock_brings_in_one_more_day_of_intervals(spark):
     day, t0 = 86_400_000, 1_789_948_800_000  # midnight UTC
     states = [("m", "execution", "ACTIVE", t0 + i * day // 4 + 1, i) for i in range(40)]  # ten made-up days
