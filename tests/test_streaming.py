@@ -127,6 +127,31 @@ def test_a_row_from_an_unset_clock_leaves_other_rows_alone(spark, tmp_path):
     assert written == {"readings": 1, "intervals": 1}
 
 
+# Made-up telemetry that follows that hour: an hour later, a late end of an interval, a late interval, a copy.
+LATER = [[(m, p, v, t + 3_600_000, i + 100) for m, p, v, t, i in HOUR],
+         [("m", "execution", "READY", HOUR[59][3] + 3_630_000, 200), ("m", "execution", "ACTIVE", HOUR[58][3] + 3_600_001, 201),
+          ("m", "execution", "ACTIVE", HOUR[10][3], 202), ("m", "execution", "ACTIVE", None, 203), HOUR[59]]]
+
+
+@pytest.mark.parametrize("name", ["recent_activity"])
+def test_recent_results_keep_recent_rows_only(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(store, "SUMMARY_EPOCHS", 2)  # so that epochs are merged as well
+    period = dataclasses.replace(PLANT_PERIOD, recent_intervals=3, recent_data_intervals=3)
+    feeds, states, values = {n: f"{tmp_path}/{n}/*" for n in TELEMETRY}, [], []
+    for i, new in enumerate([HOUR, *LATER]):
+        read = [(m, "temperature", str(j), t and t + 7_000, j) for m, _, _, t, j in new]
+        states, values = states + new, values + read
+        spark.createDataFrame(new, SCHEMAS["machine_state"]).coalesce(1).write.parquet(f"{tmp_path}/machine_state/part-{i}")
+        spark.createDataFrame(read, SCHEMAS["machine_values"]).coalesce(1).write.parquet(f"{tmp_path}/machine_values/part-{i}")
+        got = getattr(jobs, f"stream_{name}")(spark, feeds, f"{tmp_path}/job", period)
+        want = telemetry.execution_intervals(spark.createDataFrame(states, SCHEMAS["machine_state"]))
+        want = (telemetry.recent_activity(want, 3) if name == "recent_activity" else
+                telemetry.recent_data(spark.createDataFrame(values, SCHEMAS["machine_values"]), want, period.as_of, 3))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
+    stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(f"{tmp_path}/job")
+    assert stored.count() < len(states) / 2
+
+
 # Made-up punches of two employees; the later ones correct, bridge and hand over earlier ones.
 def _punch(i, employee, start, stop):
     return i, employee, T0 + dt.timedelta(hours=start), T0 + dt.timedelta(hours=stop)
