@@ -133,7 +133,7 @@ LATER = [[(m, p, v, t + 3_600_000, i + 100) for m, p, v, t, i in HOUR],
           ("m", "execution", "ACTIVE", HOUR[10][3], 202), ("m", "execution", "ACTIVE", None, 203), HOUR[59]]]
 
 
-@pytest.mark.parametrize("name", ["recent_activity"])
+@pytest.mark.parametrize("name", ["recent_activity", "recent_data"])
 def test_recent_results_keep_recent_rows_only(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(store, "SUMMARY_EPOCHS", 2)  # so that epochs are merged as well
     period = dataclasses.replace(PLANT_PERIOD, recent_intervals=3, recent_data_intervals=3)
