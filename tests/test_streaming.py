@@ -185,6 +185,18 @@ def test_segments_follow_late_punches(spark, tmp_path):
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
 
 
+def test_segments_need_the_punches_of_recent_shifts_only(spark, tmp_path, monkeypatch):
+    period, whole, read = dataclasses.replace(PLANT_PERIOD, end=T0 + dt.timedelta(hours=40)), timeclock.shift_segments, []
+    monkeypatch.setattr(timeclock, "shift_segments", lambda numbered, **more: (
+        read.append(sorted(x.id for x in numbered.select("id").collect())), whole(numbered, **more))[1])
+    # the shift that began before the last day goes on in it
+    punches = [_punch(1, 7, 0, 1), _punch(2, 7, 10, 14), _punch(3, 7, 15, 17), _punch(4, 7, 30, 31), _punch(5, 8, 2, 3)]
+    spark.createDataFrame(punches, SCHEMAS["timeclock_shifts"]).coalesce(1).write.parquet(f"{tmp_path}/punches/part-0")
+    got = jobs.stream_shift_segments(spark, {"timeclock_shifts": f"{tmp_path}/punches/*"}, f"{tmp_path}/job", period)
+    assert {(x.id, len(x.segments)) for x in got.collect()} == {(3, 2), (4, 1)}
+    assert read == [[], [2, 3, 4]]
+
+
 def test_an_unset_clock_brings_in_one_more_day_of_intervals(spark):
     day, t0 = 86_400_000, 1_789_948_800_000  # midnight UTC
     states = [("m", "execution", "ACTIVE", t0 + i * day // 4 + 1, i) for i in range(40)]  # ten made-up days
